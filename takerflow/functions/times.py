@@ -82,3 +82,22 @@ def kst_wall_clock(instant: Column) -> Column:
 def kst_date(ntz: Column) -> Column:
     """Calendar date of a Korean wall clock (the store's date partition)."""
     return F.to_date(ntz)
+
+
+def ntz_literal(value) -> Column:
+    """A Korean wall-clock literal from a ``datetime`` or ``yyyy-MM-dd HH:mm:ss`` text."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def instant_literal(value) -> Column:
+    """An instant literal from an aware ``datetime`` (naive means UTC) or ISO text with offset."""
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        text = value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f") + "+00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp")
