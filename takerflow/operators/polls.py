@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from takerflow.functions.keys import trade_key_text
 from takerflow.functions.sides import BUY, SELL
 from takerflow.operators.feed import dedup_trades
 from takerflow.sources.polls import (
@@ -190,22 +191,6 @@ def poll_progress_projected(polls: DataFrame) -> DataFrame:
     return _progress(polls, dedup_poll_trades_projected(polls))
 
 
-def _trade_key_text(exchange_name: str = "exchange_name") -> Column:
-    """The trade key of a canonical row as one JSON text (nulls kept distinct from values)."""
-    no_id = F.col("trade_id").isNull()
-    return F.to_json(
-        F.struct(
-            F.col(exchange_name).alias("e"),
-            F.col("symbol").alias("s"),
-            F.col("trade_id").alias("i"),
-            F.when(no_id, F.unix_micros(F.col("event_time"))).alias("t"),
-            F.when(no_id, F.col("side")).alias("d"),
-            F.when(no_id, F.col("qty").cast("string")).alias("q"),
-            F.when(no_id, F.col("price").cast("string")).alias("p"),
-        )
-    )
-
-
 # Sketch precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
 
@@ -218,7 +203,7 @@ def approx_poll_progress(polls: DataFrame) -> DataFrame:
     """
     trades = normalize_poll_trades(polls)
     sketches = trades.groupBy("poll_id").agg(
-        F.hll_sketch_agg(_trade_key_text(), HLL_LG_K).alias("sketch")
+        F.hll_sketch_agg(trade_key_text(), HLL_LG_K).alias("sketch")
     )
     run = (
         Window.partitionBy(*RUN_KEY)
