@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from takerflow.functions.times import ntz_literal, minute_of
 from takerflow.operators import bars, feed, polls, store
+from takerflow.plans import feed as feed_plans
 from takerflow.schemas import BAR_KEY, STORED_BAR_COLUMNS
 from takerflow.session import new_work_dir
 from takerflow.sources import tables
@@ -164,3 +165,87 @@ def bars_vs_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*STORED_BAR_COLUMNS)
+
+
+# Embedded database used when no URL is given: an in-memory Derby inside this process.
+EMBEDDED_DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def bars_to_sql_table(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str | None = None,
+    properties: dict | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Copy the latest-wins view into one SQL table per venue and read the tables back."""
+    from takerflow.sources import jdbc
+
+    if url is None:
+        import uuid
+
+        url = f"jdbc:derby:memory:bars_{uuid.uuid4().hex[:12]};create=true"
+        properties = {**EMBEDDED_DERBY, **(properties or {})}
+    props = properties or {}
+    latest = store.latest_bars(tables.bar_loads(spark, tables_dir))
+    others = jdbc.write_bars(spark, latest, url, props)
+    root = work_dir or new_work_dir(spark, "sql-export")
+    others.write.mode("overwrite").parquet(f"{root}/not_written")
+    return jdbc.read_bars(spark, url, props)
+
+
+_STAMP_SQL = "TIMESTAMPTZ '2026-11-05 00:00:00+00'"
+_FEED_BARS_SQL = (
+    "WITH "
+    + feed_plans.DEDUP_FEED_SQL
+    + ",\nmeasured AS (SELECT *, qty AS measure FROM trades)"
+    + feed_plans.OVERLAP_BARS_SQL
+)
+
+APPEND_BAR_LOAD_SQL = (
+    _FEED_BARS_SQL
+    + f"\nSELECT * FROM bar_loads UNION ALL SELECT *, {_STAMP_SQL} AS created_at FROM bars"
+)
+
+INGEST_FEED_TO_BAR_STORE_SQL = _FEED_BARS_SQL + f"\nSELECT *, {_STAMP_SQL} AS created_at FROM bars"
+
+BACKFILL_BARS_FROM_FEED_SQL = (
+    "WITH "
+    + feed_plans.DEDUP_FEED_SQL
+    + f""",
+measured AS (
+  SELECT *, qty AS measure FROM trades
+  WHERE date_trunc('minute', time_kst) BETWEEN TIMESTAMP '{DEFAULT_BACKFILL_RANGE[0]}'
+    AND TIMESTAMP '{DEFAULT_BACKFILL_RANGE[1]}'
+)"""
+    + feed_plans.OVERLAP_BARS_SQL
+    + f"\nSELECT *, {_STAMP_SQL} AS created_at FROM bars"
+)
+
+BARS_VS_STORE_DRIFT_SQL = (
+    _FEED_BARS_SQL
+    + """,
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY exchange_name, symbol, timestamp
+      ORDER BY created_at DESC, taker_buy_volume DESC NULLS LAST, taker_sell_volume DESC NULLS LAST
+    ) AS rn FROM bar_loads
+  ) WHERE rn = 1
+),
+j AS (
+  SELECT coalesce(c.exchange_name, s.exchange_name) AS exchange_name,
+    coalesce(c.symbol, s.symbol) AS symbol, coalesce(c.timestamp, s.timestamp) AS timestamp,
+    c.taker_buy_volume AS computed_buy, c.taker_sell_volume AS computed_sell,
+    s.taker_buy_volume AS stored_buy, s.taker_sell_volume AS stored_sell,
+    c.exchange_name IS NOT NULL AS in_c, s.exchange_name IS NOT NULL AS in_s
+  FROM bars c FULL OUTER JOIN latest s USING (exchange_name, symbol, timestamp)
+)
+SELECT exchange_name, symbol, timestamp, computed_buy, computed_sell, stored_buy, stored_sell,
+  CASE WHEN NOT in_s THEN 'missing_in_store' WHEN NOT in_c THEN 'missing_in_feed' ELSE 'differs' END AS status
+FROM j
+WHERE NOT in_s OR NOT in_c
+  OR (computed_buy IS NULL) <> (stored_buy IS NULL) OR (computed_sell IS NULL) <> (stored_sell IS NULL)
+  OR abs(computed_buy - stored_buy) > 1e-9 * greatest(abs(computed_buy), abs(stored_buy))
+  OR abs(computed_sell - stored_sell) > 1e-9 * greatest(abs(computed_sell), abs(stored_sell))"""
+)
