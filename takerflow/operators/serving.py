@@ -118,28 +118,26 @@ def top_rows_in_ranges(
         "hour", _hour(ntz_micros(F.col("timestamp")))
     )
     counts = bucketed.groupBy("route", "hour").agg(F.count(F.lit(1)).alias("rows_in_hour"))
-    # Requests outside the hours that hold rows of their route need no probing there.
-    route_span = counts.groupBy("route").agg(
-        F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour")
-    )
-    reqs = (
-        requests.where(F.col("lo") <= F.col("hi"))
-        .join(route_span, "route", "inner")
-        .select(
-            "request_id",
-            "route",
-            "n",
-            "first_hour",
-            "last_hour",
-            ntz_micros(F.col("lo")).alias("lo_us"),
-            ntz_micros(F.col("hi")).alias("hi_us"),
-        )
+    # Probing stops at the first and last hour holding any row: two literals from one aggregate.
+    span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+    if span is None or span["first"] is None:
+        return rows.select(F.lit(None).cast("bigint").alias("request_id"), "*").where(F.lit(False)).withColumn(
+            "rank", F.lit(1)
+        ).withColumn("n", F.lit(0))
+    first_hour, last_hour = F.lit(span["first"]), F.lit(span["last"])
+    reqs = requests.where(F.col("lo") <= F.col("hi")).select(
+        "request_id",
+        "route",
+        "n",
+        ntz_micros(F.col("lo")).alias("lo_us"),
+        ntz_micros(F.col("hi")).alias("hi_us"),
     )
 
     def hours(lo_us: Column, hi_us: Column) -> Column:
-        first = F.greatest(_hour(lo_us), F.col("first_hour"))
-        last = F.least(_hour(hi_us), F.col("last_hour"))
+        first = F.greatest(_hour(lo_us), first_hour)
+        last = F.least(_hour(hi_us), last_hour)
         return F.explode(F.when(first <= last, F.sequence(first, last)).otherwise(F.array()))
+
     # Hours lying wholly inside the range, newest first, with their running row count.
     last_minute = F.lit(MICROS_PER_HOUR - MICROS_PER_MINUTE)
     hour_start = F.col("hour") * F.lit(MICROS_PER_HOUR)
@@ -177,8 +175,6 @@ def top_rows_in_ranges(
         "request_id",
         "route",
         "n",
-        "first_hour",
-        "last_hour",
         "from_us",
         "hi_us",
         hours(F.col("from_us"), F.col("hi_us")).alias("hour"),
