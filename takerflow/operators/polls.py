@@ -16,6 +16,7 @@ from takerflow.operators.feed import dedup_trades
 from takerflow.sources.polls import (
     POLL_COLUMNS,
     classify_poll_payloads,
+    element_json,
     union_poll_trades,
 )
 
@@ -56,9 +57,9 @@ def element_side(exchange_name: Column, side: Column, is_buyer_maker: Column) ->
     return F.when(exchange_name == "binance", binance).otherwise(F.when(side.isin(BUY, SELL), side))
 
 
-def _checked(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def _checked(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Union rows with their taker side and first failing check (null when valid)."""
-    rows = union_poll_trades(classify_poll_payloads(polls), keep)
+    rows = union_poll_trades(classified, keep)
     side = element_side(F.col("exchange_name"), F.col("side"), F.col("is_buyer_maker"))
     reason = (
         F.when(F.col("event_time").isNull(), F.lit("bad_time"))
@@ -70,7 +71,7 @@ def _checked(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def normalize_poll_trades(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One canonical trade row per valid element of a usable poll (repeats across polls stay)."""
-    checked = _checked(polls, keep)
+    checked = _checked(classify_poll_payloads(polls), keep)
     return checked.where(F.col("reason").isNull()).select(
         "poll_id",
         "position",
@@ -98,8 +99,9 @@ def rejected_poll_records(polls: DataFrame) -> DataFrame:
         F.col("payload_class").alias("reason"),
         F.col("body").alias("raw"),
     )
+    array_path = F.when(F.col("exchange_name") == "bybit", F.lit("$.result")).otherwise(F.lit("$"))
     bad_elements = (
-        _checked(polls, ("element",))
+        _checked(classified, ("text",))
         .where(F.col("reason").isNotNull())
         .select(
             "poll_id",
@@ -107,7 +109,7 @@ def rejected_poll_records(polls: DataFrame) -> DataFrame:
             "exchange_name",
             "symbol",
             "reason",
-            F.to_json(F.col("element")).alias("raw"),
+            element_json(array_path, F.col("text"), F.col("position")).alias("raw"),
         )
     )
     return bad_polls.unionByName(bad_elements)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from takerflow.functions.amounts import parse_amount
 from takerflow.functions.times import EPOCH_MILLIS_REGEX, kst_second, parse_iso_utc, utc_second
+from takerflow.sources.tables import spread
 
 # Declared element schema per venue: the fields the pipeline reads, each kept as a JSON value.
 BINANCE_ELEMENT = "struct<id:variant,price:variant,qty:variant,quoteQty:variant,time:variant,isBuyerMaker:variant>"
@@ -62,12 +63,15 @@ def parsed_body(body: Column) -> Column:
     return F.when(closed, value)
 
 
-def trade_array(value: Column, exchange_name: Column) -> Column:
-    """The venue's trade array as ``array<variant>``, null when the body has none."""
-    return F.when(
-        exchange_name == "bybit",
-        F.try_variant_get(value, TRADE_ARRAY_PATH["bybit"], "array<variant>"),
-    ).otherwise(F.try_variant_get(value, "$", "array<variant>"))
+def element_count(text: Column, exchange_name: Column) -> Column:
+    """Length of the venue's trade array, null when the body holds none.
+
+    Binance and BitMEX bodies must be arrays, Bybit bodies objects with a ``result`` array.
+    """
+    first = F.substring(text, 1, 1)
+    bybit = F.when(first == "{", F.json_array_length(F.get_json_object(text, "$.result")))
+    listed = F.when(first == "[", F.json_array_length(text))
+    return F.when(exchange_name == "bybit", bybit).otherwise(listed)
 
 
 def classify_poll_payloads(polls: DataFrame) -> DataFrame:
@@ -75,23 +79,26 @@ def classify_poll_payloads(polls: DataFrame) -> DataFrame:
 
     The HTTP status is ignored: a status-200 Bybit object with a null result is an error.
     """
-    value = parsed_body(F.col("body"))
-    typed = polls.select(*POLL_COLUMNS, "body", value.alias("value"))
-    arr = trade_array(F.col("value"), F.col("exchange_name"))
-    n = F.size(arr)
+    text = _stripped(F.col("body"))
+    typed = spread(polls).select(
+        *POLL_COLUMNS,
+        "body",
+        text.alias("text"),
+        parsed_body(F.col("body")).isNotNull().alias("well_formed"),
+    ).withColumn("n", element_count(F.col("text"), F.col("exchange_name")))
     payload_class = (
         F.when(F.col("body").isNull(), F.lit("missing"))
-        .when(F.col("value").isNull(), F.lit("malformed"))
-        .when(arr.isNull(), F.lit("error"))
-        .when(n > 0, F.lit("trades"))
+        .when(~F.col("well_formed"), F.lit("malformed"))
+        .when(F.col("n").isNull(), F.lit("error"))
+        .when(F.col("n") > 0, F.lit("trades"))
         .otherwise(F.lit("empty"))
     )
     return typed.select(
         *POLL_COLUMNS,
         "body",
-        "value",
+        "text",
         payload_class.alias("payload_class"),
-        F.when(payload_class == "trades", n).otherwise(F.lit(0)).cast("int").alias("n_elements"),
+        F.when(payload_class == "trades", F.col("n")).otherwise(F.lit(0)).cast("int").alias("n_elements"),
     )
 
 
@@ -100,22 +107,37 @@ def payload_classes(polls: DataFrame) -> DataFrame:
 
 
 def _elements(classified: DataFrame, venue: str, schema: str) -> DataFrame:
-    """One row per trade element of the venue's usable polls, fields typed as ``variant``."""
-    usable = classified.where(
-        (F.col("exchange_name") == venue) & (F.col("payload_class") == "trades")
-    )
-    exploded = usable.select(
-        *POLL_COLUMNS,
-        F.posexplode(trade_array(F.col("value"), F.col("exchange_name"))).alias(
-            "position", "element"
-        ),
+    """One row per trade element of the venue's usable polls, fields typed as ``variant``.
+
+    ``from_json`` reads the array straight into the venue's declared element schema, keeping
+    JSON numbers exact. An array holding a non-object element cannot take that schema; only such
+    bodies go through the element-by-element path, where a non-object element has no fields.
+    """
+    # Only the venue test is a filter (it reaches the scan); the payload test stays a projection,
+    # so Catalyst cannot push the JSON checks below the redistribution into the scan task.
+    usable = classified.where(F.col("exchange_name") == venue)
+    path = TRADE_ARRAY_PATH[venue]
+    text = F.col("text")
+    if path == "$":
+        direct = F.from_json(text, f"array<{schema}>")
+    else:
+        direct = F.from_json(text, f"struct<result:array<{schema}>>").getField("result")
+    one_by_one = F.transform(
+        F.try_variant_get(F.try_parse_json(text), path, "array<variant>"),
+        lambda e: F.try_variant_get(e, "$", schema),
     )
-    return exploded.select(
-        *POLL_COLUMNS,
-        "position",
-        "element",
-        F.try_variant_get(F.col("element"), "$", schema).alias("f"),
+    read = usable.select(
+        *POLL_COLUMNS, "text", F.when(F.col("payload_class") == "trades", direct).alias("direct"),
+        (F.col("payload_class") == "trades").alias("usable"),
     )
+    fields = F.when(F.col("direct").isNotNull(), F.col("direct")).when(F.col("usable"), one_by_one)
+    return read.select(*POLL_COLUMNS, "text", F.posexplode(fields).alias("position", "f"))
+
+
+def element_json(venue_path: Column, text: Column, position: Column) -> Column:
+    """The JSON text of one array element, for quarantined elements only."""
+    path = F.concat(venue_path, F.lit("["), position.cast("string"), F.lit("]"))
+    return F.call_function("get_json_object", text, path)
 
 
 def _text(v: Column) -> Column:
