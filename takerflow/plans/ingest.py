@@ -17,7 +17,7 @@ from takerflow.functions.times import ntz_literal, minute_of
 from takerflow.operators import bars, feed, polls, store
 from takerflow.plans import feed as feed_plans
 from takerflow.schemas import BAR_KEY, STORED_BAR_COLUMNS
-from takerflow.session import new_work_dir
+from takerflow.session import ensure_checkpoint_dir, new_work_dir
 from takerflow.sources import tables
 from takerflow.sources.bar_store import BarStore
 
@@ -42,6 +42,7 @@ def quarantine(rows: DataFrame, path: str) -> None:
 
 def load_and_compact(target: BarStore, new_bars: DataFrame, stamp, compact: bool) -> DataFrame:
     """Append one load, optionally compact the partitions it touched; return the load's rows."""
+    ensure_checkpoint_dir(target.spark)
     appended = target.append(new_bars, stamp).checkpoint()
     if compact:
         target.compact(touched=appended)
