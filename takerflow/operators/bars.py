@@ -3,22 +3,22 @@
 Trades carry a Korean wall-clock ``time_kst``; a bar covers ``[m, m + 1 minute)`` labelled by ``m``.
 Sums stay exact decimals until the output, so they never depend on input order or partitioning.
 
-Zero-filling needs rows for minutes without trades. Those minutes come from a grid expanded from
-each key's span in two steps (whole days, then minutes inside a day), so no single array grows
-with the span and the expansion spreads over many tasks. The grid is then left-joined with the
-sums on the full bar key, which is already the sums' partitioning, so only the grid shuffles.
+Zero-filling needs rows for minutes without trades. They are produced without any join: the
+sparse minute sums of one series are ordered once (a window per series), each sparse minute
+learns the series' span and the next minute that has trades, and expands into itself plus the
+empty minutes up to that next one. A series' sparse sums hold at most one row per minute, so
+even the busiest symbol's window is bounded by its time span, not by its trade count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from takerflow.functions.sides import BUY, SELL
 from takerflow.functions.times import (
-    MICROS_PER_DAY,
     MICROS_PER_MINUTE,
     minute_of,
     ntz_from_micros,
@@ -60,97 +60,83 @@ def minute_side_volume(trades: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
     )
 
 
-def minute_grid(
-    spans: DataFrame,
-    keys: Sequence[str],
-    lo: str = "lo",
-    hi: str = "hi",
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """Every minute from ``lo`` to ``hi`` inclusive for each span row, as ``timestamp``.
+def _minutes(start_us: Column, end_us: Column) -> Column:
+    """The minutes from ``start_us`` to ``end_us`` inclusive (empty when start is after end)."""
+    return F.when(
+        start_us <= end_us, F.sequence(start_us, end_us, F.lit(MICROS_PER_MINUTE))
+    ).otherwise(F.array().cast("array<bigint>"))
 
-    Spans are first cut into whole days and redistributed, then each day piece expands to at
-    most 1,440 minutes, so a long span never becomes one huge array or one hot task. Columns in
-    ``carry`` are passed through unchanged.
-    """
-    bounds = spans.select(
-        *keys,
-        *carry,
-        ntz_micros(F.col(lo)).alias("lo_us"),
-        ntz_micros(F.col(hi)).alias("hi_us"),
-    )
-    day = F.lit(MICROS_PER_DAY)
-    days = bounds.select(
-        *keys,
-        *carry,
-        "lo_us",
-        "hi_us",
-        F.explode(F.sequence(F.floor(F.col("lo_us") / day), F.floor(F.col("hi_us") / day))).alias(
-            "day"
-        ),
-    ).repartition(*keys, "day")
-    first = F.greatest(F.col("lo_us"), F.col("day") * day)
-    last = F.least(F.col("hi_us"), F.col("day") * day + day - F.lit(MICROS_PER_MINUTE))
-    minutes = days.select(
-        *keys, *carry, F.explode(F.sequence(first, last, F.lit(MICROS_PER_MINUTE))).alias("us")
-    )
-    return minutes.select(*keys, *carry, ntz_from_micros(F.col("us")).alias("timestamp"))
 
+def _ordered(keys: Sequence[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy("timestamp")
 
-def zero_filled_side_volume(trades: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Every minute between a side's first and last trade minute, zero where it has no trade."""
-    sums = trades.groupBy(*keys, "side", minute_of(F.col("time_kst")).alias("timestamp")).agg(
-        F.sum("qty").alias("volume")
-    )
-    group = [*keys, "side"]
-    spans = sums.groupBy(*group).agg(
-        F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
-    )
-    grid = minute_grid(spans, group)
-    filled = grid.join(sums, [*group, "timestamp"], "left")
-    return filled.select(
-        *group, "timestamp", F.coalesce(F.col("volume"), _zero()).cast("double").alias("volume")
-    )
 
+def _whole(keys: Sequence[str]) -> Window:
+    return _ordered(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-def side_spans(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """First and last minute of each side per key (null when the side has no trades)."""
+
+def with_gaps(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sparse sums with each row's micros, the next sparse minute, and both sides' spans."""
     ts = F.col("timestamp")
-    return sums.groupBy(*keys).agg(
-        F.min(F.when(F.col("buy").isNotNull(), ts)).alias("first_buy"),
-        F.max(F.when(F.col("buy").isNotNull(), ts)).alias("last_buy"),
-        F.min(F.when(F.col("sell").isNotNull(), ts)).alias("first_sell"),
-        F.max(F.when(F.col("sell").isNotNull(), ts)).alias("last_sell"),
-    )
+    whole = _whole(keys)
+    cols = [
+        "*",
+        ntz_micros(ts).alias("m_us"),
+        ntz_micros(F.lead(ts).over(_ordered(keys))).alias("next_us"),
+    ]
+    if "buy" in sums.columns:
+        cols += [
+            ntz_micros(F.min(F.when(F.col("buy").isNotNull(), ts)).over(whole)).alias("fb_us"),
+            ntz_micros(F.max(F.when(F.col("buy").isNotNull(), ts)).over(whole)).alias("lb_us"),
+            ntz_micros(F.min(F.when(F.col("sell").isNotNull(), ts)).over(whole)).alias("fs_us"),
+            ntz_micros(F.max(F.when(F.col("sell").isNotNull(), ts)).over(whole)).alias("ls_us"),
+        ]
+    return sums.select(*cols)
+
+
+def _run_end() -> Column:
+    """Last minute a sparse row stands for: itself and the empty minutes before the next row."""
+    return F.coalesce(F.col("next_us") - F.lit(MICROS_PER_MINUTE), F.col("m_us"))
 
 
-def overlap_spans(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The minutes both sides cover: later first minute to earlier last minute."""
-    spans = side_spans(sums, keys)
-    both = (
-        F.col("first_buy").isNotNull()
-        & F.col("first_sell").isNotNull()
+def zero_filled_side_volume(trades: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Every minute between a side's first and last trade minute, zero where it has no trade."""
+    group = [*keys, "side"]
+    sums = trades.groupBy(*group, minute_of(F.col("time_kst")).alias("timestamp")).agg(
+        F.sum("qty").alias("volume")
+    )
+    gaps = with_gaps(sums, group)
+    filled = gaps.select(
+        *group, "m_us", "volume", F.explode(_minutes(F.col("m_us"), _run_end())).alias("t")
     )
-    return (
-        spans.where(both)
-        .select(
-            *keys,
-            F.greatest("first_buy", "first_sell").alias("lo"),
-            F.least("last_buy", "last_sell").alias("hi"),
-        )
-        .where(F.col("lo") <= F.col("hi"))
+    return filled.select(
+        *group,
+        ntz_from_micros(F.col("t")).alias("timestamp"),
+        F.when(F.col("t") == F.col("m_us"), F.col("volume")).otherwise(_zero()).cast("double").alias("volume"),
     )
 
 
 def bars_from_sums(sums: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Gap-free bars over the overlap of the buy and sell series, zero-filled."""
-    grid = minute_grid(overlap_spans(sums, keys), keys)
-    filled = grid.join(sums.drop("trades"), [*keys, "timestamp"], "left")
+    """Gap-free bars over the overlap of the buy and sell series, zero-filled.
+
+    The overlap runs from the later first-side minute to the earlier last-side minute; a key
+    with one side only, or with spans that do not meet, has no bars.
+    """
+    gaps = with_gaps(sums, keys)
+    lo = F.greatest("fb_us", "fs_us")
+    hi = F.least("lb_us", "ls_us")
+    start = F.greatest(F.col("m_us"), lo)
+    end = F.least(_run_end(), hi)
+    both = F.col("fb_us").isNotNull() & F.col("fs_us").isNotNull()
+    filled = gaps.where(both).select(
+        *keys, "m_us", "buy", "sell", F.explode(_minutes(start, end)).alias("t")
+    )
+    here = F.col("t") == F.col("m_us")
     return filled.select(
         *keys,
-        "timestamp",
-        F.coalesce(F.col("buy"), _zero()).cast("double").alias("taker_buy_volume"),
-        F.coalesce(F.col("sell"), _zero()).cast("double").alias("taker_sell_volume"),
+        ntz_from_micros(F.col("t")).alias("timestamp"),
+        F.when(here, F.coalesce(F.col("buy"), _zero())).otherwise(_zero()).cast("double").alias("taker_buy_volume"),
+        F.when(here, F.coalesce(F.col("sell"), _zero())).otherwise(_zero()).cast("double").alias("taker_sell_volume"),
     )
 
 
@@ -160,7 +146,7 @@ def taker_volume_bars(
     """Taker buy and sell volume per minute, gap-free over the minutes both sides overlap.
 
     Equal to zero-filling each side between its first and last minute and inner-joining the two
-    series on time. A key with only one side, or with disjoint spans, has no bars.
+    series on time.
     """
     return bars_from_sums(side_sums(trades, keys, measure), keys)
 
@@ -182,52 +168,53 @@ def positional_bars_from_sums(sums: DataFrame, keys: Sequence[str] = DEFAULT_KEY
     """Pair the i-th minute of the zero-filled buy series with the i-th of the sell series.
 
     Row ``i`` is labelled with the first buy minute plus ``i`` minutes and runs to the shorter
-    series' length. Each sparse sum lands on its index in its own series, a minute grid supplies
-    the zeros, and one aggregation on ``(key, i)`` assembles the rows.
+    series' length. Each sparse row expands into its stretch of both dense series, tagged with
+    the index each minute has in its own series; one aggregation on ``(key, i)`` pairs them.
     """
-    minutes = F.lit(MICROS_PER_MINUTE)
-
-    def index(ts: str, origin: str) -> Column:
-        return ((ntz_micros(F.col(ts)) - ntz_micros(F.col(origin))) / minutes).cast("bigint")
-
-    spans = (
-        side_spans(sums, keys)
-        .where(F.col("first_buy").isNotNull() & F.col("first_sell").isNotNull())
-        .select(
-            *keys,
-            "first_buy",
-            "first_sell",
-            F.least(index("last_buy", "first_buy"), index("last_sell", "first_sell")).alias(
-                "last_i"
-            ),
-        )
+    minute = F.lit(MICROS_PER_MINUTE)
+    gaps = with_gaps(sums, keys).where(F.col("fb_us").isNotNull() & F.col("fs_us").isNotNull())
+    last_i = F.least(
+        (F.col("lb_us") - F.col("fb_us")) / minute, (F.col("ls_us") - F.col("fs_us")) / minute
+    ).cast("bigint")
+    run_end = _run_end()
+    buy_minutes = _minutes(
+        F.greatest(F.col("m_us"), F.col("fb_us")),
+        F.least(run_end, F.col("fb_us") + last_i * minute),
+    )
+    sell_minutes = _minutes(
+        F.greatest(F.col("m_us"), F.col("fs_us")),
+        F.least(run_end, F.col("fs_us") + last_i * minute),
     )
     null_amount = F.lit(None).cast("decimal(38,8)")
-    joined = sums.join(spans, list(keys), "inner")
-    buy_part = joined.where(F.col("buy").isNotNull()).select(
-        *keys, "first_buy", index("timestamp", "first_buy").alias("i"), "buy",
-        null_amount.alias("sell"), "last_i",
-    )
-    sell_part = joined.where(F.col("sell").isNotNull()).select(
-        *keys, "first_buy", index("timestamp", "first_sell").alias("i"),
-        null_amount.alias("buy"), "sell", "last_i",
-    )
-    sparse = buy_part.unionByName(sell_part).where(F.col("i") <= F.col("last_i")).drop("last_i")
-    grid_spans = spans.select(
-        *keys,
-        "first_buy",
-        ntz_from_micros(ntz_micros(F.col("first_buy")) + F.col("last_i") * minutes).alias("hi"),
-    )
-    grid = minute_grid(grid_spans, keys, lo="first_buy", carry=["first_buy"]).select(
-        *keys, "first_buy", index("timestamp", "first_buy").alias("i"),
-        null_amount.alias("buy"), null_amount.alias("sell"),
+
+    def value(col: str, t: Column) -> Column:
+        return F.when(t == F.col("m_us"), F.coalesce(F.col(col), _zero())).otherwise(_zero())
+
+    parts = F.concat(
+        F.transform(
+            buy_minutes,
+            lambda t: F.struct(
+                ((t - F.col("fb_us")) / minute).cast("bigint").alias("i"),
+                value("buy", t).alias("b"),
+                null_amount.alias("s"),
+            ),
+        ),
+        F.transform(
+            sell_minutes,
+            lambda t: F.struct(
+                ((t - F.col("fs_us")) / minute).cast("bigint").alias("i"),
+                null_amount.alias("b"),
+                value("sell", t).alias("s"),
+            ),
+        ),
     )
-    rows = sparse.unionByName(grid).groupBy(*keys, "first_buy", "i").agg(
-        F.sum("buy").alias("buy"), F.sum("sell").alias("sell")
+    exploded = gaps.select(*keys, "fb_us", F.explode(parts).alias("p"))
+    rows = exploded.groupBy(*keys, "fb_us", F.col("p.i").alias("i")).agg(
+        F.sum("p.b").alias("buy"), F.sum("p.s").alias("sell")
     )
     return rows.select(
         *keys,
-        ntz_from_micros(ntz_micros(F.col("first_buy")) + F.col("i") * minutes).alias("timestamp"),
+        ntz_from_micros(F.col("fb_us") + F.col("i") * minute).alias("timestamp"),
         F.coalesce(F.col("buy"), _zero()).cast("double").alias("taker_buy_volume"),
         F.coalesce(F.col("sell"), _zero()).cast("double").alias("taker_sell_volume"),
     )

@@ -155,15 +155,15 @@ def dedup_trades(
 
     ``copies`` counts the distinct ``count_col`` values merged into each trade.
 
-    One shuffle on the trade key. The key is fine-grained (a venue id or an exact instant), so a
-    busy symbol spreads over many partitions. ``min`` over a struct is a partial aggregate: copies
-    are merged map-side before the shuffle.
+    Exactly one shuffle, hash-partitioned on the trade key. The key is fine-grained (a venue id
+    or an exact instant), so a busy symbol spreads over many partitions. Because the rows are
+    already clustered by the key, the distinct count of copies needs no second shuffle.
     """
     keyed = trades.select(*trade_key_columns(trades), "*")
-    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload]))
     key_cols = [c for c in keyed.columns if c.startswith("k_")]
+    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload]))
     copies = F.count_distinct(F.col(count_col)).alias("copies")
-    return keyed.groupBy(*key_cols).agg(first.alias("first"), copies)
+    return keyed.repartition(*key_cols).groupBy(*key_cols).agg(first.alias("first"), copies)
 
 
 def dedup_feed_trades(feed: DataFrame) -> DataFrame:
