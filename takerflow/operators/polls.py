@@ -16,7 +16,7 @@ from takerflow.operators.feed import dedup_trades
 from takerflow.sources.polls import (
     POLL_COLUMNS,
     classify_poll_payloads,
-    element_json,
+    element_text,
     union_poll_trades,
 )
 
@@ -99,18 +99,21 @@ def rejected_poll_records(polls: DataFrame) -> DataFrame:
         F.col("payload_class").alias("reason"),
         F.col("body").alias("raw"),
     )
-    array_path = F.when(F.col("exchange_name") == "bybit", F.lit("$.result")).otherwise(F.lit("$"))
-    bad_elements = (
-        _checked(classified, ("text",))
+    # Invalid elements are found column-wise; only they go back to their body for the raw text
+    # (a join on poll_id whose small side, the rejects, the planner can broadcast).
+    bad_keys = (
+        _checked(classified)
         .where(F.col("reason").isNotNull())
-        .select(
-            "poll_id",
-            "position",
-            "exchange_name",
-            "symbol",
-            "reason",
-            element_json(array_path, F.col("text"), F.col("position")).alias("raw"),
-        )
+        .select("poll_id", "position", "exchange_name", "symbol", "reason")
+    )
+    bodies = classified.select("poll_id", F.col("text"))
+    bad_elements = bad_keys.join(bodies, "poll_id").select(
+        "poll_id",
+        "position",
+        "exchange_name",
+        "symbol",
+        "reason",
+        element_text(F.col("exchange_name"), F.col("text"), F.col("position")).alias("raw"),
     )
     return bad_polls.unionByName(bad_elements)
 

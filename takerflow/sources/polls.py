@@ -24,7 +24,7 @@ TRADE_ARRAY_PATH = {"binance": "$", "bitmex": "$", "bybit": "$.result"}
 
 PAYLOAD_CLASSES = ("trades", "empty", "error", "malformed", "missing")
 POLL_COLUMNS = ("poll_id", "exchange_name", "symbol", "polled_at")
-JSON_SPACE = "[ \t\r\n]"
+JSON_SPACE = " \t\r\n"
 # Largest epoch-millisecond magnitude read as a time (15 digits, as for the trade stream).
 MAX_EPOCH_MILLIS = 999_999_999_999_999
 
@@ -47,7 +47,7 @@ UNION_COLUMNS = (
 
 
 def _stripped(body: Column) -> Column:
-    return F.regexp_replace(body, f"^{JSON_SPACE}+|{JSON_SPACE}+$", "")
+    return F.trim(body, F.lit(JSON_SPACE))
 
 
 def parsed_body(body: Column) -> Column:
@@ -126,17 +126,18 @@ def _elements(classified: DataFrame, venue: str, schema: str) -> DataFrame:
         F.try_variant_get(F.try_parse_json(text), path, "array<variant>"),
         lambda e: F.try_variant_get(e, "$", schema),
     )
+    trades = F.col("payload_class") == "trades"
     read = usable.select(
-        *POLL_COLUMNS, "text", F.when(F.col("payload_class") == "trades", direct).alias("direct"),
-        (F.col("payload_class") == "trades").alias("usable"),
+        *POLL_COLUMNS, "text", F.when(trades, direct).alias("direct"), trades.alias("usable")
     )
     fields = F.when(F.col("direct").isNotNull(), F.col("direct")).when(F.col("usable"), one_by_one)
-    return read.select(*POLL_COLUMNS, "text", F.posexplode(fields).alias("position", "f"))
+    return read.select(*POLL_COLUMNS, F.posexplode(fields).alias("position", "f"))
 
 
-def element_json(venue_path: Column, text: Column, position: Column) -> Column:
-    """The JSON text of one array element, for quarantined elements only."""
-    path = F.concat(venue_path, F.lit("["), position.cast("string"), F.lit("]"))
+def element_text(exchange_name: Column, text: Column, position: Column) -> Column:
+    """The JSON text of one element of a body's trade array."""
+    array_path = F.when(exchange_name == "bybit", F.lit(TRADE_ARRAY_PATH["bybit"])).otherwise(F.lit("$"))
+    path = F.concat(array_path, F.lit("["), position.cast("string"), F.lit("]"))
     return F.call_function("get_json_object", text, path)
 
 
