@@ -153,7 +153,8 @@ def dedup_trades(
 ) -> DataFrame:
     """Merge rows sharing a trade key, keeping the first row by ``order``.
 
-    ``copies`` counts the distinct ``count_col`` values merged into each trade.
+    ``copies`` counts the distinct ``count_col`` values merged into each trade. Any input column
+    named ``k_*`` further splits the key (such as a polling run).
 
     Exactly one shuffle, hash-partitioned on the trade key. The key is fine-grained (a venue id
     or an exact instant), so a busy symbol spreads over many partitions. Because the rows are

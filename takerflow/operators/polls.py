@@ -248,3 +248,38 @@ def poll_id_gaps(polls: DataFrame) -> DataFrame:
         "min_id",
         (F.col("min_id") - F.col("prev_max_id") - 1).alias("missed_ids"),
     )
+
+
+# Polls of one pair at most this far apart belong to the same polling run (bursts are ~2 s apart).
+RUN_GAP_SECONDS = 60
+
+
+def poll_runs(polls: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> DataFrame:
+    """Each poll with its run: the first poll of the burst of its pair's polls it belongs to.
+
+    Sessionization over the polls table (one row per response, far smaller than the trades): a
+    poll opens a new run when it follows the previous poll of its pair by more than the gap.
+    """
+    order = Window.partitionBy(*RUN_KEY).orderBy("polled_at", "poll_id")
+    gap = F.unix_micros(F.col("polled_at")) - F.unix_micros(F.lag("polled_at").over(order))
+    opens = F.col("_gap").isNull() | (F.col("_gap") > F.lit(gap_seconds * 1_000_000))
+    marked = polls.select(*POLL_COLUMNS).withColumn("_gap", gap).withColumn(
+        "_opens", F.when(opens, F.col("poll_id"))
+    )
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return marked.select(
+        "poll_id", F.last("_opens", ignorenulls=True).over(running).alias("run_id")
+    )
+
+
+def distinct_poll_trades_per_run(polls: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> DataFrame:
+    """Distinct trades of each polling run: a trade repeated inside a run counts once per run."""
+    trades = normalize_poll_trades(polls, ("polled_at",)).join(
+        poll_runs(polls, gap_seconds), "poll_id"
+    )
+    order = ("polled_at", "poll_id", "position")
+    payload = tuple(c for c in (*NORMALIZED_COLUMNS, "run_id") if c not in order)
+    merged = dedup_trades(
+        trades.withColumn("k_run", F.col("run_id")), order, payload, "poll_id"
+    )
+    return merged.select(*[F.col(f"first.{c}").alias(c) for c in (*NORMALIZED_COLUMNS, "run_id")])

@@ -69,3 +69,16 @@ def taker_volume_bars_from_polls(spark: SparkSession, tables_dir: str) -> DataFr
     """Gap-free taker volume bars over distinct poll trades, spans taken over all polls."""
     trades = polls.distinct_poll_trades(tables.trade_polls(spark, tables_dir))
     return bars.taker_volume_bars(trades)
+
+
+def taker_volume_bars_per_poll_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars as the original loader scoped them: per polling run, each filled and trimmed alone.
+
+    A run is a burst of one pair's polls; trades are deduplicated within the run, and each run's
+    bars span the overlap of its own buy and sell activity. ``run_id`` is the run's first poll.
+    """
+    trades = polls.distinct_poll_trades_per_run(tables.trade_polls(spark, tables_dir))
+    out = bars.taker_volume_bars(trades, keys=("exchange_name", "symbol", "run_id"))
+    return out.select(
+        "exchange_name", "symbol", "run_id", "timestamp", "taker_buy_volume", "taker_sell_volume"
+    )

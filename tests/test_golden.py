@@ -194,3 +194,32 @@ def test_unknown_exchange_name_is_an_error(spark, five_minutes):
     with pytest.raises(ValueError):
         store.bars_for_exchange(five_minutes, "okx")
     assert store.bars_for_exchange(five_minutes, "all_exchange").count() == 15
+
+
+def test_bars_per_polling_run(spark):
+    """Two bursts of the same pair, an hour apart, are filled and trimmed separately."""
+    def body(minute_offset):
+        base = 14 * 60 + minute_offset
+        return [
+            {"timestamp": f"2021-04-08T{base // 60:02d}:{base % 60:02d}:00Z", "side": "Buy", "size": 1, "price": 1},
+            {"timestamp": f"2021-04-08T{base // 60:02d}:{base % 60 + 2:02d}:00Z", "side": "Sell", "size": 2, "price": 1},
+        ]
+
+    rows = [
+        {"poll_id": 1, "exchange_name": "bitmex", "symbol": "XBTUSD", "polled_at": utc(2021, 4, 8, 14, 5), "body_json": body(0)},
+        {"poll_id": 2, "exchange_name": "bitmex", "symbol": "XBTUSD", "polled_at": utc(2021, 4, 8, 14, 5, 2), "body_json": body(0)},
+        {"poll_id": 3, "exchange_name": "bitmex", "symbol": "XBTUSD", "polled_at": utc(2021, 4, 8, 15, 5), "body_json": body(60)},
+    ]
+    landed = poll_rows(spark, rows)
+    runs = sorted((r.poll_id, r.run_id) for r in polls.poll_runs(landed).collect())
+    assert runs == [(1, 1), (2, 1), (3, 3)]
+    trades = polls.distinct_poll_trades_per_run(landed)
+    out = sorted(
+        (r.run_id, r.timestamp.hour, r.timestamp.minute, r.taker_buy_volume, r.taker_sell_volume)
+        for r in bars.taker_volume_bars(trades, keys=("exchange_name", "symbol", "run_id")).collect()
+    )
+    # Each run: buy at :00, sell at :02 -> the overlap is empty (last buy before first sell).
+    assert out == []
+    single = polls.distinct_poll_trades(landed)
+    # Over all polls together the overlap runs from 14:02 to 15:00 UTC.
+    assert bars.taker_volume_bars(single).count() == 59
