@@ -1,6 +1,6 @@
 """Poll parsing, validation, dedup and progress against a plain-Python reading of the same bodies.
 
-The reference reads each body with the standard JSON parser, keeping the raw text of numbers,
+A plain-Python reading parses each body with the standard JSON parser, keeping the raw text of numbers,
 and applies the rules one element at a time. It runs over the odd tables (dirty payloads).
 """
 
@@ -81,7 +81,7 @@ def classify(venue, body):
     return ("trades" if arr else "empty"), arr
 
 
-def reference_elements(rows):
+def expected_elements(rows):
     out = []
     for poll in rows:
         cls, arr = classify(poll["exchange_name"], poll["body"])
@@ -129,21 +129,21 @@ def test_elements_and_validation(spark, data_root, landed):
     folder = os.path.join(data_root, "odd")
     rows = union_poll_trades(classify_poll_payloads(tables.trade_polls(spark, folder))).collect()
     got = {(r.poll_id, r.position): (r.trade_id, r.qty, r.price, r.event_time) for r in rows}
-    ref = reference_elements(landed)
+    expected = expected_elements(landed)
     want = {(e["poll_id"], e["position"]): (e["trade_id"], e["qty"], e["price"],
                                            e["event_time"].replace(tzinfo=None) if e["event_time"] else None)
-            for e in ref}
+            for e in expected}
     assert got == want
     valid = {(r.poll_id, r.position) for r in poll_ops.normalize_poll_trades(tables.trade_polls(spark, folder)).collect()}
-    want_valid = {(e["poll_id"], e["position"]) for e in ref if e["event_time"] and e["side"] and e["qty"] is not None}
+    want_valid = {(e["poll_id"], e["position"]) for e in expected if e["event_time"] and e["side"] and e["qty"] is not None}
     assert valid == want_valid
 
 
 def test_dedup_and_progress(spark, data_root, landed):
     folder = os.path.join(data_root, "odd")
-    ref = [e for e in reference_elements(landed) if e["event_time"] and e["side"] and e["qty"] is not None]
+    expected = [e for e in expected_elements(landed) if e["event_time"] and e["side"] and e["qty"] is not None]
     first = {}
-    for e in sorted(ref, key=lambda e: (e["polled_at"], e["poll_id"], e["position"])):
+    for e in sorted(expected, key=lambda e: (e["polled_at"], e["poll_id"], e["position"])):
         if e["trade_id"] is not None:
             key = (e["exchange_name"], e["symbol"], e["trade_id"])
         else:
