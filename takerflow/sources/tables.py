@@ -47,7 +47,12 @@ def spread(df: DataFrame) -> DataFrame:
     A small landed file is a single scan task; large inputs already scan as many partitions and
     are left as they are, so this never adds a shuffle where the data is big.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the planner (remote clients) keep the scan as it is.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
