@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from takerflow.functions.sides import BUY, SELL
 from takerflow.functions.times import (
+    MICROS_PER_DAY,
     MICROS_PER_MINUTE,
     minute_of,
     ntz_from_micros,
@@ -67,6 +68,25 @@ def _minutes(start_us: Column, end_us: Column) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
+def expand_minutes(rows: DataFrame, keep: Sequence[str], start_us: Column, end_us: Column) -> DataFrame:
+    """One row per minute from ``start_us`` to ``end_us`` (as ``t``), with the ``keep`` columns.
+
+    A stretch is first cut into whole days, then each day into minutes, so a long gap (a pair idle
+    for months, or one far-off trade time) never builds an array of more than 1,440 minutes.
+    """
+    day = F.lit(MICROS_PER_DAY)
+    bounded = rows.select(*keep, start_us.alias("_s"), end_us.alias("_e")).where(F.col("_s") <= F.col("_e"))
+    days = bounded.select(
+        *keep,
+        "_s",
+        "_e",
+        F.explode(F.sequence(F.floor(F.col("_s") / day), F.floor(F.col("_e") / day))).alias("_d"),
+    )
+    first = F.greatest(F.col("_s"), F.col("_d") * day)
+    last = F.least(F.col("_e"), F.col("_d") * day + day - F.lit(MICROS_PER_MINUTE))
+    return days.select(*keep, F.explode(_minutes(first, last)).alias("t"))
+
+
 def _ordered(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys).orderBy("timestamp")
 
@@ -106,9 +126,7 @@ def zero_filled_side_volume(trades: DataFrame, keys: Sequence[str] = DEFAULT_KEY
         F.sum("qty").alias("volume")
     )
     gaps = with_gaps(sums, group)
-    filled = gaps.select(
-        *group, "m_us", "volume", F.explode(_minutes(F.col("m_us"), _run_end())).alias("t")
-    )
+    filled = expand_minutes(gaps, [*group, "m_us", "volume"], F.col("m_us"), _run_end())
     return filled.select(
         *group,
         ntz_from_micros(F.col("t")).alias("timestamp"),
@@ -128,9 +146,7 @@ def bars_from_sums(sums: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataF
     start = F.greatest(F.col("m_us"), lo)
     end = F.least(_run_end(), hi)
     both = F.col("fb_us").isNotNull() & F.col("fs_us").isNotNull()
-    filled = gaps.where(both).select(
-        *keys, "m_us", "buy", "sell", F.explode(_minutes(start, end)).alias("t")
-    )
+    filled = expand_minutes(gaps.where(both), [*keys, "m_us", "buy", "sell"], start, end)
     here = F.col("t") == F.col("m_us")
     return filled.select(
         *keys,
@@ -168,48 +184,39 @@ def positional_bars_from_sums(sums: DataFrame, keys: Sequence[str] = DEFAULT_KEY
     """Pair the i-th minute of the zero-filled buy series with the i-th of the sell series.
 
     Row ``i`` is labelled with the first buy minute plus ``i`` minutes and runs to the shorter
-    series' length. Each sparse row expands into its stretch of both dense series, tagged with
-    the index each minute has in its own series; one aggregation on ``(key, i)`` pairs them.
+    series' length. Each sparse row expands into its stretch of minutes; a minute inside the buy
+    series contributes its buy value at its index there, a minute inside the sell series its
+    sell value at its own index; one aggregation on ``(key, i)`` pairs them.
     """
     minute = F.lit(MICROS_PER_MINUTE)
     gaps = with_gaps(sums, keys).where(F.col("fb_us").isNotNull() & F.col("fs_us").isNotNull())
     last_i = F.least(
         (F.col("lb_us") - F.col("fb_us")) / minute, (F.col("ls_us") - F.col("fs_us")) / minute
     ).cast("bigint")
-    run_end = _run_end()
-    buy_minutes = _minutes(
-        F.greatest(F.col("m_us"), F.col("fb_us")),
-        F.least(run_end, F.col("fb_us") + last_i * minute),
-    )
-    sell_minutes = _minutes(
-        F.greatest(F.col("m_us"), F.col("fs_us")),
-        F.least(run_end, F.col("fs_us") + last_i * minute),
+    framed = gaps.withColumn("last_i", last_i)
+    span = F.col("last_i") * minute
+    start = F.greatest(F.col("m_us"), F.least("fb_us", "fs_us"))
+    end = F.least(_run_end(), F.greatest("fb_us", "fs_us") + span)
+    minutes = expand_minutes(
+        framed, [*keys, "fb_us", "fs_us", "last_i", "m_us", "buy", "sell"], start, end
     )
-    null_amount = F.lit(None).cast("decimal(38,8)")
+    t = F.col("t")
+    here = t == F.col("m_us")
 
-    def value(col: str, t: Column) -> Column:
-        return F.when(t == F.col("m_us"), F.coalesce(F.col(col), _zero())).otherwise(_zero())
-
-    parts = F.concat(
-        F.transform(
-            buy_minutes,
-            lambda t: F.struct(
-                ((t - F.col("fb_us")) / minute).cast("bigint").alias("i"),
-                value("buy", t).alias("b"),
-                null_amount.alias("s"),
-            ),
-        ),
-        F.transform(
-            sell_minutes,
-            lambda t: F.struct(
-                ((t - F.col("fs_us")) / minute).cast("bigint").alias("i"),
-                null_amount.alias("b"),
-                value("sell", t).alias("s"),
-            ),
-        ),
+    def index_in(first: str) -> Column:
+        inside = (t >= F.col(first)) & (t <= F.col(first) + span)
+        return F.when(inside, ((t - F.col(first)) / minute).cast("bigint"))
+
+    def value(col: str) -> Column:
+        return F.when(here, F.coalesce(F.col(col), _zero())).otherwise(_zero())
+
+    null_amount = F.lit(None).cast("decimal(38,8)")
+    both = F.array(
+        F.struct(index_in("fb_us").alias("i"), value("buy").alias("b"), null_amount.alias("s")),
+        F.struct(index_in("fs_us").alias("i"), null_amount.alias("b"), value("sell").alias("s")),
     )
-    exploded = gaps.select(*keys, "fb_us", F.explode(parts).alias("p"))
-    rows = exploded.groupBy(*keys, "fb_us", F.col("p.i").alias("i")).agg(
+    parts = minutes.select(*keys, "fb_us", F.explode(both).alias("p")).where(F.col("p.i").isNotNull())
+    rows = parts.groupBy(*keys, "fb_us", F.col("p.i").alias("i")).agg(
         F.sum("p.b").alias("buy"), F.sum("p.s").alias("sell")
     )
     return rows.select(

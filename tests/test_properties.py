@@ -85,3 +85,27 @@ def test_approximate_counts_stay_within_five_percent(spark, data_root):
         | (F.col("approx_trades") < 1)
     )
     assert bad.count() == 0
+
+
+def test_long_gaps_fill_minute_by_minute(spark):
+    """A side idle for 59 days still yields one zero row per minute, and bars cover the overlap."""
+    from builders import feed_rows, utc
+
+    def msg(msg_id, when, maker):
+        # Made-up Binance messages on one pair, far apart in time.
+        return {"msg_id": msg_id, "exchange_name": "binance", "symbol": "BTCUSDT", "trade_id": str(msg_id),
+                "trade_time": str(int(when.timestamp() * 1000)), "is_buyer_maker": maker, "qty": "1",
+                "price": "1", "received_at": when}
+
+    landed = feed_rows(spark, [
+        msg(1, utc(2021, 1, 1), False), msg(2, utc(2021, 3, 1), False),
+        msg(3, utc(2021, 1, 1), True), msg(4, utc(2021, 3, 1), True),
+    ])
+    distinct = feed.dedup_feed_trades(landed).drop("copies")
+    minutes = 59 * 1440 + 1
+    filled = bars.zero_filled_side_volume(distinct)
+    assert filled.count() == 2 * minutes
+    assert filled.where(F.col("volume") > 0).count() == 4
+    out = bars.taker_volume_bars(distinct)
+    assert out.count() == minutes
+    assert bars.taker_volume_bars_positional(distinct).count() == minutes
