@@ -32,7 +32,6 @@ from takerflow.schemas import ALL_EXCHANGES, STORED_BAR_COLUMNS, VENUES
 
 MIN_LIMIT, MAX_LIMIT, DEFAULT_LIMIT = 10, 100, 10
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-ANSWER_COLUMNS = ("request_id", "rank", *STORED_BAR_COLUMNS)
 
 
 def request_bounds(requests: DataFrame) -> DataFrame:
@@ -118,13 +117,12 @@ def top_rows_in_ranges(
         "hour", _hour(ntz_micros(F.col("timestamp")))
     )
     counts = bucketed.groupBy("route", "hour").agg(F.count(F.lit(1)).alias("rows_in_hour"))
-    # Probing stops at the first and last hour holding any row: two literals from one aggregate.
+    # Probing stops at the first and last hour holding any row: two literals from one aggregate
+    # (with no rows at all, an empty hour range leaves every request unanswered).
     span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
-    if span is None or span["first"] is None:
-        return rows.select(F.lit(None).cast("bigint").alias("request_id"), "*").where(F.lit(False)).withColumn(
-            "rank", F.lit(1)
-        ).withColumn("n", F.lit(0))
-    first_hour, last_hour = F.lit(span["first"]), F.lit(span["last"])
+    has_rows = span is not None and span["first"] is not None
+    first_hour = F.lit(span["first"] if has_rows else 0)
+    last_hour = F.lit(span["last"] if has_rows else -1)
     reqs = requests.where(F.col("lo") <= F.col("hi")).select(
         "request_id",
         "route",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from takerflow.functions.times import ntz_literal, minute_of
 from takerflow.operators import bars, feed, polls, store
 from takerflow.plans import feed as feed_plans
-from takerflow.schemas import BAR_KEY, STORED_BAR_COLUMNS
+from takerflow.schemas import BAR_KEY
 from takerflow.session import ensure_checkpoint_dir, new_work_dir
 from takerflow.sources import tables
 from takerflow.sources.bar_store import BarStore
@@ -164,10 +164,6 @@ def bars_vs_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars_drift(bars.taker_volume_bars(trades), latest)
 
 
-def stored_rows(rows: DataFrame) -> DataFrame:
-    return rows.select(*STORED_BAR_COLUMNS)
-
-
 # Embedded database used when no URL is given: an in-memory Derby inside this process.
 EMBEDDED_DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
