@@ -82,3 +82,33 @@ def taker_volume_bars_per_poll_run(spark: SparkSession, tables_dir: str) -> Data
     return out.select(
         "exchange_name", "symbol", "run_id", "timestamp", "taker_buy_volume", "taker_sell_volume"
     )
+
+
+# Payload classes in SQL: DuckDB's JSON validation is strict (one complete value, white space allowed).
+CLASSIFY_POLL_PAYLOADS_SQL = """
+WITH typed AS (
+  SELECT poll_id, exchange_name, symbol, polled_at, body,
+    body IS NOT NULL AND json_valid(body) AS well_formed
+  FROM trade_polls
+),
+counted AS (
+  SELECT *,
+    CASE
+      WHEN NOT well_formed THEN NULL
+      WHEN exchange_name = 'bybit' THEN
+        CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.result') = 'ARRAY'
+          THEN json_array_length(body, '$.result') END
+      ELSE CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) END
+    END AS n
+  FROM typed
+)
+SELECT poll_id, exchange_name, symbol, polled_at,
+  CASE
+    WHEN body IS NULL THEN 'missing'
+    WHEN NOT well_formed THEN 'malformed'
+    WHEN n IS NULL THEN 'error'
+    WHEN n > 0 THEN 'trades'
+    ELSE 'empty'
+  END AS payload_class,
+  CAST(CASE WHEN n > 0 THEN n ELSE 0 END AS INTEGER) AS n_elements
+FROM counted"""
