@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from takerflow.functions.times import ntz_literal, minute_of
 from takerflow.operators import bars, feed, polls, store
 from takerflow.plans import feed as feed_plans
+from takerflow.plans import polls as poll_plans
 from takerflow.schemas import BAR_KEY
 from takerflow.session import ensure_checkpoint_dir, new_work_dir
 from takerflow.sources import tables
@@ -246,3 +247,16 @@ WHERE NOT in_s OR NOT in_c
   OR abs(computed_buy - stored_buy) > 1e-9 * greatest(abs(computed_buy), abs(stored_buy))
   OR abs(computed_sell - stored_sell) > 1e-9 * greatest(abs(computed_sell), abs(stored_sell))"""
 )
+
+INGEST_POLLS_TO_BAR_STORE_SQL = (
+    poll_plans.POLL_ELEMENTS_SQL
+    + ",\nmeasured AS (SELECT *, qty AS measure FROM trades)"
+    + feed_plans.OVERLAP_BARS_SQL
+    + f"\nSELECT *, {_STAMP_SQL} AS created_at FROM bars"
+)
+
+INGEST_POLLS_AS_CODED_SQL = (
+    poll_plans.PROJECTED_TRADES_SQL
+    + feed_plans.positional_bars_sql("firsts")
+    + f"\nSELECT *, {_STAMP_SQL} AS created_at FROM bars"
+)
