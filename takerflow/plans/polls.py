@@ -346,3 +346,40 @@ prev AS (
 SELECT poll_id, symbol, polled_at, prev_max_id, min_id, min_id - prev_max_id - 1 AS missed_ids
 FROM prev WHERE min_id > prev_max_id + 1"""
 )
+
+# Bars per polling run: runs from gaps between a pair's polls, trades deduplicated within a run.
+TAKER_VOLUME_BARS_PER_POLL_RUN_SQL = (
+    POLL_ELEMENTS_SQL
+    + """,
+gaps AS (
+  SELECT poll_id, exchange_name, symbol, polled_at,
+    CASE WHEN lag(polled_at) OVER w IS NULL
+      OR epoch_us(polled_at) - epoch_us(lag(polled_at) OVER w) > 60000000 THEN poll_id END AS opens
+  FROM trade_polls
+  WINDOW w AS (PARTITION BY exchange_name, symbol ORDER BY polled_at, poll_id)
+),
+runs AS (
+  SELECT poll_id, last_value(opens IGNORE NULLS) OVER (
+    PARTITION BY exchange_name, symbol ORDER BY polled_at, poll_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+  FROM gaps
+),
+run_trades AS (
+  SELECT v.*, r.run_id,
+    row_number() OVER (
+      PARTITION BY v.exchange_name, v.symbol, r.run_id, v.trade_id,
+        CASE WHEN v.trade_id IS NULL THEN v.event_time END,
+        CASE WHEN v.trade_id IS NULL THEN v.taker_side END,
+        CASE WHEN v.trade_id IS NULL THEN v.qty END,
+        CASE WHEN v.trade_id IS NULL THEN v.price END
+      ORDER BY v.polled_at, v.poll_id, v.position) AS run_rn
+  FROM valid v JOIN runs r USING (poll_id)
+),
+measured AS (
+  SELECT exchange_name, symbol, run_id, time_kst, taker_side AS side, qty AS measure
+  FROM run_trades WHERE run_rn = 1
+)"""
+    + feed_plans.overlap_bars_sql("exchange_name, symbol, run_id")
+    + """
+SELECT exchange_name, symbol, run_id, timestamp, taker_buy_volume, taker_sell_volume FROM bars"""
+)
