@@ -1,9 +1,10 @@
 """Landed REST poll responses: payload classes and per-venue trade rows.
 
-Each poll row holds one response body as text. Bodies are parsed once into Spark's ``variant``
-type, which keeps JSON numbers exact (``0.00001`` stays a decimal, not a double), and each
-venue's trade elements are read with a declared schema whose leaf fields stay ``variant`` until
-they are typed by the same rules as the trade stream. Nothing runs per row in Python.
+Each poll row holds one response body as text. A body is classified first (one complete JSON
+value? an array, or an object with a ``result`` array?) and its elements counted. Usable bodies
+are then read with ``from_json`` into the venue's declared element schema, whose leaf fields are
+``variant``: JSON numbers stay exact (``0.00001`` stays a decimal, not a double) until they are
+typed by the same rules as the trade stream. Nothing runs per row in Python.
 """
 
 from __future__ import annotations
