@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from takerflow.functions.amounts import parse_amount
 from takerflow.functions.sides import taker_side
 from takerflow.functions.times import kst_second, parse_epoch_millis, parse_iso_utc, utc_second
-from takerflow.schemas import VENUES
+from takerflow.schemas import EXCHANGE_CODES, VENUES
 
 FEED_TRADE_COLUMNS = (
     "msg_id",
@@ -177,3 +177,11 @@ def dedup_feed_trades(feed: DataFrame) -> DataFrame:
         *[F.col(f"first.{c}").alias(c) for c in FEED_TRADE_COLUMNS],
         F.col("copies").cast("int").alias("copies"),
     )
+
+
+def with_exchange_code(trades: DataFrame) -> DataFrame:
+    """Tag trades with their venue's two-digit code (``exch_id``); unknown venues get null."""
+    code = F.lit(None).cast("string")
+    for venue, value in reversed(EXCHANGE_CODES.items()):
+        code = F.when(F.col("exchange_name") == venue, F.lit(value)).otherwise(code)
+    return trades.withColumn("exch_id", code)

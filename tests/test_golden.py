@@ -223,3 +223,14 @@ def test_bars_per_polling_run(spark):
     single = polls.distinct_poll_trades(landed)
     # Over all polls together the overlap runs from 14:02 to 15:00 UTC.
     assert bars.taker_volume_bars(single).count() == 59
+
+
+def test_trades_carry_their_exchange_code(spark):
+    from builders import feed_rows
+
+    from takerflow.operators.feed import with_exchange_code
+
+    # Made-up messages, one per venue plus an unknown one.
+    rows = [{"msg_id": i, "exchange_name": name, "symbol": "S"} for i, name in enumerate(("binance", "bitmex", "bybit", "okx"))]
+    tagged = {r.exchange_name: r.exch_id for r in with_exchange_code(feed_rows(spark, rows)).collect()}
+    assert tagged == {"binance": "01", "bitmex": "02", "bybit": "03", "okx": None}
