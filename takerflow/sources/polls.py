@@ -249,3 +249,23 @@ def union_poll_trades(classified: DataFrame, keep: tuple[str, ...] = ()) -> Data
         bybit, allowMissingColumns=True
     )
     return stacked.select(*UNION_COLUMNS, *keep)
+
+
+def read_response_files(spark, path: str, exchange_name: str, symbol: str) -> DataFrame:
+    """Landed response files (one whole response per file) as rows of the polls table.
+
+    The poll id is a hash of the file's path and the poll time its modification time, so a file
+    landed twice under the same name is one poll; the HTTP status is unknown (null).
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+    return files.select(
+        F.xxhash64("file_path").alias("poll_id"),
+        F.lit(exchange_name).alias("exchange_name"),
+        F.lit(symbol).alias("symbol"),
+        F.col("modified_at").alias("polled_at"),
+        F.lit(None).cast("int").alias("http_status"),
+        "body",
+    )

@@ -234,3 +234,26 @@ def test_trades_carry_their_exchange_code(spark):
     rows = [{"msg_id": i, "exchange_name": name, "symbol": "S"} for i, name in enumerate(("binance", "bitmex", "bybit", "okx"))]
     tagged = {r.exchange_name: r.exch_id for r in with_exchange_code(feed_rows(spark, rows)).collect()}
     assert tagged == {"binance": "01", "bitmex": "02", "bybit": "03", "okx": None}
+
+
+def test_raw_response_files_read_as_polls(spark, scratch):
+    import json
+    import os
+
+    from takerflow.sources.polls import read_response_files
+
+    # Made-up Binance responses, one file each, as an HTTP client would land them.
+    folder = os.path.join(scratch, "responses")
+    os.makedirs(folder)
+    bodies = [
+        [{"id": 1, "price": "1", "qty": "0.5", "quoteQty": "0.5", "time": 1617893890100, "isBuyerMaker": False}],
+        {"code": -1003, "msg": "Too many requests"},
+    ]
+    for i, body in enumerate(bodies):
+        with open(os.path.join(folder, f"poll-{i}.json"), "w") as handle:
+            json.dump(body, handle, indent=2)
+    landed = read_response_files(spark, folder, "binance", "BTCUSDT")
+    classes = sorted(r.payload_class for r in payload_classes(landed).collect())
+    assert classes == ["error", "trades"]
+    trades = polls.normalize_poll_trades(landed).collect()
+    assert [(t.trade_id, t.side, str(t.qty)) for t in trades] == [("1", "Buy", "0.50000000")]
