@@ -167,14 +167,18 @@ def dedup_trades(
     return keyed.repartition(*key_cols).groupBy(*key_cols).agg(first.alias("first"), copies)
 
 
-def dedup_feed_trades(feed: DataFrame) -> DataFrame:
-    """One row per distinct trade: the earliest-received valid message, with its copy count."""
+def dedup_feed_trades(feed: DataFrame, columns: tuple[str, ...] = FEED_TRADE_COLUMNS) -> DataFrame:
+    """One row per distinct trade: the earliest-received valid message, with its copy count.
+
+    ``columns`` narrows what each trade carries through the shuffle (bars need five columns,
+    not eleven); the choice of message per trade does not depend on it.
+    """
     valid = valid_feed_trades(type_feed(feed))
     order = ("received_at", "msg_id")
-    payload = tuple(c for c in FEED_TRADE_COLUMNS if c not in order)
+    payload = tuple(c for c in columns if c not in order)
     merged = dedup_trades(valid, order, payload, "msg_id")
     return merged.select(
-        *[F.col(f"first.{c}").alias(c) for c in FEED_TRADE_COLUMNS],
+        *[F.col(f"first.{c}").alias(c) for c in columns],
         F.col("copies").cast("int").alias("copies"),
     )
 
