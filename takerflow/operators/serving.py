@@ -305,3 +305,27 @@ def export_bar_requests_json(requests: DataFrame, stored: DataFrame) -> DataFram
         F.col("rows").isNull(), F.lit("[]")
     ).otherwise(F.to_json(F.transform(F.col("rows"), row_array)))
     return joined.select("request_id", payload.alias("payload"))
+
+
+def request_outcomes(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every request with what the endpoint did with it and how many rows it answered.
+
+    ``outcome`` is ``unknown_exchange`` for a name outside the venues and ``all_exchange``,
+    ``reversed_bounds`` when the range is empty, ``no_bars`` when nothing lies in it, else
+    ``answered``.
+    """
+    bounds = request_bounds(requests)
+    answered = serve_bar_requests(requests, stored).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    joined = bounds.join(answered, "request_id", "left")
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+    outcome = (
+        F.when(~F.col("valid"), F.lit("unknown_exchange"))
+        .when(F.col("empty_range"), F.lit("reversed_bounds"))
+        .when(rows == 0, F.lit("no_bars"))
+        .otherwise(F.lit("answered"))
+    )
+    return joined.select(
+        "request_id", "exchange", "lo_kst", "hi_kst", "effective_limit", rows.alias("rows"), outcome.alias("outcome")
+    )

@@ -141,3 +141,20 @@ SERVE_BAR_REQUESTS_SQL = (
     + LATEST_BARS_ALL_EXCHANGES_SQL
     + ")"
 )
+
+
+def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The endpoint's log: each request's outcome and answered row count."""
+    return serving.request_outcomes(
+        tables.bar_requests(spark, tables_dir), tables.bar_loads(spark, tables_dir)
+    )
+
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH b AS ({REQUEST_BOUNDS_SQL}),
+answers AS (SELECT request_id, count(*) AS rows FROM ({SERVE_BAR_REQUESTS_SQL}) GROUP BY ALL)
+SELECT b.request_id, b.exchange, b.lo_kst, b.hi_kst, b.effective_limit,
+  coalesce(a.rows, 0) AS rows,
+  CASE WHEN NOT b.valid THEN 'unknown_exchange' WHEN b.empty_range THEN 'reversed_bounds'
+       WHEN coalesce(a.rows, 0) = 0 THEN 'no_bars' ELSE 'answered' END AS outcome
+FROM b LEFT JOIN answers a USING (request_id)"""
