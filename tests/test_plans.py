@@ -51,3 +51,14 @@ def test_recent_trades_trims_before_the_shuffle(spark, data_root):
         assert "WindowGroupLimit" in plan(trades.recent_trades(distinct, 100))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from takerflow.__main__ import jobs, main
+
+    assert {"taker_volume_bars", "serve_bar_requests", "dedup_poll_trades"} <= set(jobs())
+    out = os.path.join(scratch, "bars")
+    assert main(["latest_bars", os.path.join(data_root, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == store.latest_bars(
+        tables.bar_loads(spark, os.path.join(data_root, "sf0.001"))
+    ).count()
