@@ -29,6 +29,7 @@ from takerflow.functions.times import (
     ntz_micros,
 )
 from takerflow.schemas import ALL_EXCHANGES, STORED_BAR_COLUMNS, VENUES
+from takerflow.session import ensure_checkpoint_dir
 
 MIN_LIMIT, MAX_LIMIT, DEFAULT_LIMIT = 10, 100, 10
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -116,7 +117,12 @@ def top_rows_in_ranges(
     bucketed = rows.withColumn("route", route).withColumn(
         "hour", _hour(ntz_micros(F.col("timestamp")))
     )
-    counts = bucketed.groupBy("route", "hour").agg(F.count(F.lit(1)).alias("rows_in_hour"))
+    # The hour index is small (routes times hours) and is read twice (its span, then the walk):
+    # write it once to the shared checkpoint folder instead of aggregating the store twice.
+    ensure_checkpoint_dir(rows.sparkSession)
+    counts = (
+        bucketed.groupBy("route", "hour").agg(F.count(F.lit(1)).alias("rows_in_hour")).checkpoint()
+    )
     # Probing stops at the first and last hour holding any row: two literals from one aggregate
     # (with no rows at all, an empty hour range leaves every request unanswered).
     span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
