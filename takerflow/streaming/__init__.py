@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed files: restartable dedup, minute sums and windows."""
