@@ -257,3 +257,13 @@ def test_raw_response_files_read_as_polls(spark, scratch):
     assert classes == ["error", "trades"]
     trades = polls.normalize_poll_trades(landed).collect()
     assert [(t.trade_id, t.side, str(t.qty)) for t in trades] == [("1", "Buy", "0.50000000")]
+
+
+def test_as_coded_all_exchange_ignores_bounds_for_two_venues(spark, five_minutes):
+    reversed_bounds = _request(spark, "all_exchange", 100, lo=1617843720, hi=1617843660)
+    coded = serving.latest_bars_all_exchanges_as_coded(reversed_bounds, five_minutes)
+    counts = {r.exchange_name: r["count"] for r in coded.groupBy("exchange_name").count().collect()}
+    assert counts == {"binance": 5, "bitmex": 5}
+    assert serving.latest_bars_all_exchanges(reversed_bounds, five_minutes).count() == 0
+    ranks = [r.rank for r in coded.orderBy("rank").collect()]
+    assert ranks == list(range(1, 11))
