@@ -6,8 +6,9 @@ answer is the top ``limit`` stored rows in the range, newest minute first.
 Many requests hit the same venue, and a venue can hold a third of all bars, so requests are
 never joined with every bar of their venue. Instead bars are bucketed by hour and counted:
 
-1. each request walks the complete hours of its range, newest first, and stops at the first hour
-   where the running count reaches its limit (the *cut*);
+1. each request walks the complete days of its range, newest first, and stops at the first day
+   where the running count reaches its limit; from there it walks complete hours the same way
+   (the *cut*);
 2. only bars from the cut to the upper bound are joined, on ``(route, hour)``.
 
 The complete hours after the cut already hold at least ``limit`` rows inside the range, so no
@@ -102,6 +103,48 @@ def _hour(us: Column) -> Column:
     return F.floor(us / F.lit(MICROS_PER_HOUR))
 
 
+HOURS_PER_DAY = 24
+MICROS_PER_DAY = HOURS_PER_DAY * MICROS_PER_HOUR
+
+
+def _buckets(lo_us: Column, hi_us: Column, width: int, first: int, last: int) -> Column:
+    """The buckets of ``width`` micros overlapping ``[lo_us, hi_us]``, clamped to ``[first, last]``."""
+    lo = F.greatest(F.floor(lo_us / F.lit(width)), F.lit(first))
+    hi = F.least(F.floor(hi_us / F.lit(width)), F.lit(last))
+    return F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array()))
+
+
+def _cut(
+    reqs: DataFrame, counts: DataFrame, key: str, width: int, first: int, last: int
+) -> DataFrame:
+    """Per request, the newest bucket at which complete buckets reach its limit, walking back.
+
+    Only buckets lying wholly inside ``[walk_us, hi_us]`` count, so every row they hold is in
+    range; ``cut`` is null when all of them together hold fewer than ``n`` rows.
+    """
+    start = F.col(key) * F.lit(width)
+    inside = (start >= F.col("walk_us")) & (start + F.lit(width - MICROS_PER_MINUTE) <= F.col("hi_us"))
+    complete = (
+        reqs.select(
+            "request_id", "route", "n", "walk_us", "hi_us",
+            _buckets(F.col("walk_us"), F.col("hi_us"), width, first, last).alias(key),
+        )
+        .where(inside)
+        .join(counts, ["route", key], "inner")
+    )
+    newest_first = (
+        Window.partitionBy("request_id")
+        .orderBy(F.col(key).desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        complete.withColumn("running", F.sum("rows_in_bucket").over(newest_first))
+        .where(F.col("running") >= F.col("n"))
+        .groupBy("request_id")
+        .agg(F.max(key).alias("cut"))
+    )
+
+
 def top_rows_in_ranges(
     requests: DataFrame,
     rows: DataFrame,
@@ -124,11 +167,13 @@ def top_rows_in_ranges(
         bucketed.groupBy("route", "hour").agg(F.count(F.lit(1)).alias("rows_in_hour")).checkpoint()
     )
     # Probing stops at the first and last hour holding any row: two literals from one aggregate
-    # (with no rows at all, an empty hour range leaves every request unanswered).
+    # (with no rows at all, an empty range leaves every request unanswered).
     span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
     has_rows = span is not None and span["first"] is not None
-    first_hour = F.lit(span["first"] if has_rows else 0)
-    last_hour = F.lit(span["last"] if has_rows else -1)
+    first_hour, last_hour = (span["first"], span["last"]) if has_rows else (0, -1)
+    day_counts = counts.groupBy("route", F.floor(F.col("hour") / F.lit(HOURS_PER_DAY)).alias("day")).agg(
+        F.sum("rows_in_hour").alias("rows_in_bucket")
+    )
     reqs = requests.where(F.col("lo") <= F.col("hi")).select(
         "request_id",
         "route",
@@ -136,45 +181,29 @@ def top_rows_in_ranges(
         ntz_micros(F.col("lo")).alias("lo_us"),
         ntz_micros(F.col("hi")).alias("hi_us"),
     )
-
-    def hours(lo_us: Column, hi_us: Column) -> Column:
-        first = F.greatest(_hour(lo_us), first_hour)
-        last = F.least(_hour(hi_us), last_hour)
-        return F.explode(F.when(first <= last, F.sequence(first, last)).otherwise(F.array()))
-
-    # Hours lying wholly inside the range, newest first, with their running row count.
-    last_minute = F.lit(MICROS_PER_HOUR - MICROS_PER_MINUTE)
-    hour_start = F.col("hour") * F.lit(MICROS_PER_HOUR)
-    inner = (
-        reqs.select(
-            "request_id",
-            "route",
-            "n",
-            hours(F.col("lo_us"), F.col("hi_us")).alias("hour"),
-            "lo_us",
-            "hi_us",
-        )
-        .where((hour_start >= F.col("lo_us")) & (hour_start + last_minute <= F.col("hi_us")))
-        .join(counts, ["route", "hour"], "inner")
-    )
-    newest_first = (
-        Window.partitionBy("request_id")
-        .orderBy(F.col("hour").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Walk whole days first, then whole hours from the day where the limit is reached.
+    day_cuts = _cut(
+        reqs.withColumn("walk_us", F.col("lo_us")), day_counts, "day", MICROS_PER_DAY,
+        first_hour // HOURS_PER_DAY, last_hour // HOURS_PER_DAY,
     )
-    cuts = (
-        inner.withColumn("running", F.sum("rows_in_hour").over(newest_first))
-        .where(F.col("running") >= F.col("n"))
-        .groupBy("request_id")
-        .agg(F.max("hour").alias("cut_hour"))
+    walked = reqs.join(day_cuts, "request_id", "left").withColumn(
+        "walk_us",
+        F.when(F.col("cut").isNotNull(), F.greatest(F.col("lo_us"), F.col("cut") * F.lit(MICROS_PER_DAY)))
+        .otherwise(F.col("lo_us")),
+    ).drop("cut")
+    hour_cuts = _cut(
+        walked, counts.withColumnRenamed("rows_in_hour", "rows_in_bucket"), "hour", MICROS_PER_HOUR,
+        first_hour, last_hour,
     )
-    scoped = reqs.join(cuts, "request_id", "left").withColumn(
+    scoped = walked.join(hour_cuts, "request_id", "left").withColumn(
         "from_us",
-        F.when(
-            F.col("cut_hour").isNotNull(),
-            F.greatest(F.col("lo_us"), F.col("cut_hour") * F.lit(MICROS_PER_HOUR)),
-        ).otherwise(F.col("lo_us")),
+        F.when(F.col("cut").isNotNull(), F.greatest(F.col("walk_us"), F.col("cut") * F.lit(MICROS_PER_HOUR)))
+        .otherwise(F.col("walk_us")),
     )
+
+    def hours(lo_us: Column, hi_us: Column) -> Column:
+        return _buckets(lo_us, hi_us, MICROS_PER_HOUR, first_hour, last_hour)
+
     probes = scoped.select(
         "request_id",
         "route",

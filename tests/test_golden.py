@@ -267,3 +267,37 @@ def test_as_coded_all_exchange_ignores_bounds_for_two_venues(spark, five_minutes
     assert serving.latest_bars_all_exchanges(reversed_bounds, five_minutes).count() == 0
     ranks = [r.rank for r in coded.orderBy("rank").collect()]
     assert ranks == list(range(1, 11))
+
+
+def test_multi_day_ranges_match_a_direct_ranking(spark):
+    """Sparse bars over five days; wide requests must cut by day, then hour, without losing rows."""
+    from pyspark.sql import Window
+
+    rows = []
+    for day in range(5):
+        for minute in range(0, 24 * 60, 37):
+            when = dt.datetime(2021, 4, 1 + day) + dt.timedelta(minutes=minute)
+            for venue in ("binance", "bybit"):
+                rows.append({"exchange_name": venue, "symbol": "S", "timestamp": when, "taker_buy_volume": float(minute),
+                             "taker_sell_volume": 1.0, "created_at": utc(2021, 4, 10)})
+    stored = bar_rows(spark, rows)
+    base = 1617202800  # 2021-04-01 00:00 Korean time, as epoch seconds
+    requests = request_rows(spark, [
+        {"request_id": i, "requested_at": utc(2021, 4, 10), "exchange": ex, "from_ts": base + lo * 3600,
+         "to_ts": base + hi * 3600 + 1799, "row_limit": limit}
+        for i, (ex, lo, hi, limit) in enumerate([
+            ("binance", 0, 119, 100), ("bybit", 5, 70, 40), ("all_exchange", 0, 119, 100),
+            ("binance", 30, 31, 100), ("bybit", 100, 20, 10),
+        ])
+    ])
+    got = serving.serve_bar_requests(requests, stored)
+    bounds = serving.request_bounds(requests).where("valid")
+    matched = bounds.join(stored, (F.col("timestamp").between(F.col("lo_kst"), F.col("hi_kst")))
+                          & ((F.col("exchange") == "all_exchange") | (F.col("exchange") == F.col("exchange_name"))))
+    w = Window.partitionBy("request_id").orderBy(
+        F.col("timestamp").desc(), F.col("exchange_name"), F.col("symbol"), F.col("created_at").desc(),
+        F.col("taker_buy_volume"), F.col("taker_sell_volume"))
+    direct = matched.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("effective_limit"))
+    key = ["request_id", "rank", "exchange_name", "timestamp"]
+    assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, direct.select(*key).collect()))
+    assert got.count() > 200
