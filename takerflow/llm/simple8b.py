@@ -12,29 +12,26 @@ import numpy as np
 
 BLOCK_IDS = 1024
 #: Ids per word and bits per id, by selector; the last selector is the escape.
-LAYOUTS = (
-    (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
-    (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60),
-)
+LAYOUTS = ((30, 2), (12, 5), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 COUNTS = np.array([count for count, _ in LAYOUTS])
 WIDTHS = np.array([width for _, width in LAYOUTS])
 PADDING = int(COUNTS.max())
 
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Code ids below 2**60; returns the 64-bit words and each block's first word's position."""
+    """Code unsigned ids below 2**60; returns the 64-bit words and each block's first word's position."""
     blocks = -(-len(ids) // BLOCK_IDS)
     if not blocks:
         return np.empty(0, np.uint64), np.empty(0, np.uint32)
-    grid = np.zeros((blocks, BLOCK_IDS + PADDING), np.uint64)
+    grid = np.zeros((blocks, BLOCK_IDS + PADDING), ids.dtype)
     lengths = np.minimum(len(ids) - np.arange(blocks) * BLOCK_IDS, BLOCK_IDS)
     grid[:, :BLOCK_IDS].flat[: len(ids)] = ids
     # The best selector at every position: the first whose width holds all the ids it covers.
     best = np.full(grid.shape, len(LAYOUTS) - 1, np.int8)
     for selector in range(len(LAYOUTS) - 2, -1, -1):
         count, width = LAYOUTS[selector]
-        wide = np.zeros((blocks, grid.shape[1] + 1), np.int32)
-        np.cumsum(grid >= np.uint64(1 << width), axis=1, out=wide[:, 1:])
+        wide = np.zeros((blocks, grid.shape[1] + 1), np.int16)
+        np.cumsum(grid >> grid.dtype.type(width) != 0, axis=1, dtype=np.int16, out=wide[:, 1:])
         fits = wide[:, count:] == wide[:, :-count]
         best[:, : fits.shape[1]][fits] = selector
     rows = np.arange(blocks)
@@ -47,7 +44,7 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for slot in range(int(count.max())):
             used = np.flatnonzero(count > slot)
             shift = (width[used] * slot).astype(np.uint64)
-            words[used] |= grid[rows[used], at[used] + slot] << shift
+            words[used] |= grid[rows[used], at[used] + slot].astype(np.uint64) << shift
         steps.append(words)
         owners.append(rows)
         at = at + count
@@ -71,8 +68,9 @@ def decode(words: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     out = np.zeros(len(offsets) * (BLOCK_IDS + PADDING), np.uint64)
     for selector in np.unique(selectors):
         count, width = LAYOUTS[selector]
-        own = selectors == selector
+        own = np.flatnonzero(selectors == selector)
         mask = np.uint64((1 << width) - 1)
+        own_words, own_places = words[own], places[own]
         for slot in range(count):
-            out[places[own] + slot] = (words[own] >> np.uint64(width * slot)) & mask
+            out[own_places + slot] = (own_words >> np.uint64(width * slot)) & mask
     return out.reshape(len(offsets), -1)[:, :BLOCK_IDS].ravel()[:length]

@@ -10,32 +10,43 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Most pieces remembered in each of two generations; the older one is dropped when both are full.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 600_000
 LONG_SPACE = re.compile(r"\s\s\s")
+#: White space at an edge of a piece that its neighbour may belong to.
+EDGE_SPACE = re.compile(r"\A\n\s|\A[^\S\n]|\s\Z")
+
+#: Byte-level vocabularies write each byte as a letter: visible ones as themselves, the others
+#: as the letters from 256 on.
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: chr(256 + i) for i, byte in enumerate(HIDDEN_BYTES)}
 
 
 def as_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
     """Encodes texts exactly as the tokenizer itself would, without special tokens.
 
     ``definition`` is the content of a tokenizer file whose pre-tokenizer ends a piece at every
-    space that follows a word, as byte-level and word-level BPE vocabularies do.
+    space that follows a word, as byte-level BPE vocabularies do, and that makes letters and marks separate tokens.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        self.marks = {mark: self.whole(mark) for mark in ".,"}
+        self.line_break = self.whole("\n")
+        #: The letter a leading space becomes, if the vocabulary keeps spaces.
+        self.space = BYTE_LETTERS[32] if self.whole(" ") else ""
         self.pieces: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -49,44 +60,63 @@ class TextEncoder:
             first[-1:].isspace()
             or (("" in pieces or "\n" in pieces) and LONG_SPACE.search(body))
             or any(token in text for token in self.added)
-            or not self.learn(pieces)
         ):
             return self.whole(text)
+        ids = list(map(self.pieces.get, pieces))
+        if None in ids:
+            missing = [i for i, known in enumerate(ids) if known is None]
+            new = {pieces[i] for i in missing}
+            if any(piece != "\n" and EDGE_SPACE.search(piece) for piece in new):
+                return self.whole(text)
+            learnt = self.learn(new)
+            for i in missing:
+                ids[i] = learnt[pieces[i]]
         tail = text[len(body) :]
         return (
             (self.whole(first) if first else b"")
-            + b"".join(map(self.pieces.__getitem__, pieces))
+            + b"".join(ids)
             + (self.whole(tail) if tail else b"")
         )
 
     def whole(self, text: str) -> bytes:
         return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def learn(self, pieces: list[str]) -> bool:
-        """Encode the pieces not known yet, each as it stands after a space.
-
-        False if one begins or ends with white space that its neighbour may belong to.
-        """
-        known = self.pieces
-        new = {piece for piece in pieces if piece not in known}
-        if not new:
-            return True
+    def learn(self, new: set[str]) -> dict[str, bytes]:
+        """Encode pieces that are not remembered, each as it stands after a space."""
+        if len(self.pieces) + len(new) > REMEMBERED_PIECES:
+            self.older, self.pieces = self.pieces, {}
+        older, pieces, learnt, unseen = self.older, self.pieces, {}, []
         for piece in new:
-            inner = piece.removeprefix("\n")
-            if inner and (inner[0].isspace() or inner[-1].isspace()):
-                return False
-        if len(known) + len(new) > REMEMBERED_PIECES:
-            self.older, self.pieces = known, {}
-            new, known = set(pieces), self.pieces
-        older = self.older
-        known.update((piece, older[piece]) for piece in new if piece in older)
-        unseen = [piece for piece in new if piece not in older]
+            ids = older.get(piece) or self.plain_word(piece)
+            if ids is None:
+                unseen.append(piece)
+            else:
+                learnt[piece] = ids
         texts = [piece if piece[:1] == "\n" else f" {piece}" for piece in unseen]
-        for piece, encoding in zip(
-            unseen, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True
-        ):
-            known[piece] = as_bytes(encoding.ids)
-        return True
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for piece, encoding in zip(unseen, encodings, strict=True):
+            learnt[piece] = as_bytes(encoding.ids)
+        pieces.update(learnt)
+        return learnt
+
+    def plain_word(self, piece: str) -> bytes | None:
+        """Ids of a word of letters with at most a line break before and a mark after it.
+
+        The vocabulary's merges apply to such a word directly; None for any other piece.
+        """
+        before, after, space = b"", b"", self.space
+        if piece[:1] == "\n":
+            before, space, piece = self.line_break, "", piece[1:]
+        if piece[-1:] in self.marks:
+            after, piece = self.marks[piece[-1]], piece[:-1]
+        if self.tokenizer.normalizer:
+            piece = self.tokenizer.normalizer.normalize_str(piece)
+        if not piece.isalpha():
+            return None
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        tokens = self.tokenizer.model.tokenize(space + piece)
+        return before + as_bytes([token.id for token in tokens]) + after
 
 
 _encoders: dict[int, TextEncoder] = {}
