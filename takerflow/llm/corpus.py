@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from takerflow.session import new_work_dir
 
@@ -57,3 +58,20 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         total *= np.uint64(0x9E3779B97F4A7C15)
         total += hashes[i : i + count]
     return mixed(total)
+
+
+#: Text bytes that one grouped task handles at a time.
+BUCKET_BYTES = 16_000_000
+
+
+def bucket_count(docs: DataFrame, text: str = "text") -> int:
+    """Buckets that spread the texts, and what is derived from them, over tasks of even size.
+
+    A prime, so that regular ids fill all buckets.
+    """
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(2, least, size // BUCKET_BYTES)
+    while any(count % i == 0 for i in range(2, int(count**0.5) + 1)):
+        count += 1
+    return count
