@@ -133,6 +133,8 @@ def settle(entries: Entries, first_stays: bool) -> tuple[Entries, Entries]:
 
 def by_bucket(buckets: np.ndarray, entries: Entries) -> Iterator[tuple[int, list[bytes]]]:
     """The entries' columns as bytes, for each bucket that has any."""
+    if not len(buckets):
+        return
     order = np.argsort(buckets, kind="stable")
     own, cuts = np.unique(buckets[order], return_index=True)
     columns = [column[order] for column in entries]
