@@ -40,10 +40,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder holding <table>.parquet datasets")
     parser.add_argument("out_dir", help="where the result is written as Parquet")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
+    parser.add_argument("--store", help="folder of the lasting bar store that ingest jobs load into")
+    parser.add_argument("--stamp", help="load stamp, as ISO text with an offset")
     args = parser.parse_args(argv)
+    job = available[args.job]
+    options = {"work_dir": args.store, "stamp": args.stamp}
+    options = {name: value for name, value in options.items() if value is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"takerflow-{args.job}").getOrCreate()
     ensure_checkpoint_dir(spark)
-    available[args.job](spark, args.tables_dir).write.mode(args.mode).parquet(args.out_dir)
+    job(spark, args.tables_dir, **options).write.mode(args.mode).parquet(args.out_dir)
     return 0
 
 

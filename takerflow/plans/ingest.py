@@ -1,9 +1,8 @@
 """Batch ingest jobs: landed trades to the bar store, backfills, reconciliation and SQL export.
 
 Every job writes only under a folder it is given (or a fresh folder under the session's shared
-``spark.checkpoint.dir``): the bar store, quarantine tables and staging data. A store job starts
-from the landed ``bar_loads`` rows, copied once into a partitioned store, so its effect can be
-read back exactly.
+``spark.checkpoint.dir``): the bar store and quarantine tables. Jobs given the same folder load into
+the same lasting store, which begins with the landed ``bar_loads`` rows.
 """
 
 from __future__ import annotations
@@ -31,7 +30,11 @@ DRIFT_TOLERANCE = 1e-9
 
 
 def open_store(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> BarStore:
-    """A fresh bar store seeded with the landed ``bar_loads`` rows."""
+    """The bar store under ``work_dir``; a new one starts with the landed ``bar_loads`` rows.
+
+    Jobs given the same folder load into the same store, run after run. Without a folder, the job
+    gets a store of its own.
+    """
     root = work_dir or new_work_dir(spark, "bar-store")
     return BarStore(spark, f"{root}/store").initialize(tables.bar_loads(spark, tables_dir))
 
@@ -104,6 +107,17 @@ def ingest_polls_as_coded(
     return load_and_compact(target, positional, stamp, compact=False)
 
 
+def compact_bar_store_after_backfill(
+    spark: SparkSession, tables_dir: str, stamp=DEFAULT_STAMP, work_dir: str | None = None
+) -> DataFrame:
+    """Backfill a day of bars into the store, compact it and read it back."""
+    root = work_dir or new_work_dir(spark, "backfill-and-compact")
+    backfill_bars_from_feed(spark, tables_dir, stamp=stamp, work_dir=root)
+    target = open_store(spark, tables_dir, root)
+    target.compact()
+    return target.read()
+
+
 def backfill_bars(
     trades: DataFrame, lo, hi
 ) -> DataFrame:
