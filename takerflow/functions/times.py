@@ -17,8 +17,10 @@ KST_OFFSET_MICROS = 9 * 3600 * MICROS_PER_SECOND
 # Raw ISO-8601 UTC trade time: seconds, an optional 1-6 digit fraction, then a literal Z.
 ISO_UTC_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
 ISO_UTC_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
-# Epoch milliseconds as text: ASCII digits only. Fifteen digits reach far past year 9999.
-EPOCH_MILLIS_REGEX = r"^[0-9]{1,15}$"
+# Epoch milliseconds as text: ASCII digits only.
+EPOCH_MILLIS_REGEX = r"^[0-9]+$"
+# The last millisecond whose instant a timestamp can hold in every time zone.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000 - MICROS_PER_DAY // 1000
 
 
 def epoch_ntz() -> Column:
@@ -41,7 +43,12 @@ def floor_micros(micros: Column, unit: int) -> Column:
 
 def parse_epoch_millis(text: Column) -> Column:
     """Instant from epoch-millisecond digits; null for anything else."""
-    return F.when(text.rlike(EPOCH_MILLIS_REGEX), F.timestamp_millis(text.cast("bigint")))
+    return from_epoch_millis(F.when(text.rlike(EPOCH_MILLIS_REGEX), text.try_cast("bigint")))
+
+
+def from_epoch_millis(millis: Column) -> Column:
+    """Instant from a number of milliseconds; null beyond what a timestamp can hold."""
+    return F.timestamp_millis(F.when(F.abs(millis) <= MAX_EPOCH_MILLIS, millis))
 
 
 def parse_iso_utc(text: Column) -> Column:

@@ -99,8 +99,8 @@ def normalize_feed_trades(feed: DataFrame) -> DataFrame:
 
 def rejected_feed_trades(feed: DataFrame) -> DataFrame:
     """One row per distinct invalid message, raw columns unchanged, with its first failing check."""
-    typed = type_feed(distinct_messages(feed))
-    return typed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    rejected = type_feed(feed).where(F.col("reason").isNotNull())
+    return distinct_messages(rejected.select(*REJECT_COLUMNS))
 
 
 def classify_taker_side(feed: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ _EPOCH_MS = (
     "CASE WHEN json_type(e, '$.time') IN ('UBIGINT', 'BIGINT') "
     "AND abs(json_extract(e, '$.time')::HUGEINT) <= 999999999999999 "
     "THEN timezone('UTC', epoch_ms(json_extract(e, '$.time')::BIGINT)) "
-    "WHEN json_type(e, '$.time') = 'VARCHAR' AND regexp_full_match(json_extract_string(e, '$.time'), '[0-9]{1,15}') "
+    "WHEN json_type(e, '$.time') = 'VARCHAR' AND regexp_full_match(json_extract_string(e, '$.time'), '[0-9]{1,16}') "
     "THEN timezone('UTC', epoch_ms(json_extract_string(e, '$.time')::BIGINT)) END"
 )
 

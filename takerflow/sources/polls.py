@@ -13,8 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerflow.functions.amounts import parse_amount
-from takerflow.functions.times import EPOCH_MILLIS_REGEX, kst_second, parse_iso_utc, utc_second
-from takerflow.sources.tables import spread
+from takerflow.functions.times import (
+    from_epoch_millis,
+    kst_second,
+    parse_epoch_millis,
+    parse_iso_utc,
+    utc_second,
+)
+from takerflow.schemas import AMOUNT
 
 # Declared element schema per venue: the fields the pipeline reads, each kept as a JSON value.
 BINANCE_ELEMENT = "struct<id:variant,price:variant,qty:variant,quoteQty:variant,time:variant,isBuyerMaker:variant>"
@@ -26,8 +32,6 @@ TRADE_ARRAY_PATH = {"binance": "$", "bitmex": "$", "bybit": "$.result"}
 PAYLOAD_CLASSES = ("trades", "empty", "error", "malformed", "missing")
 POLL_COLUMNS = ("poll_id", "exchange_name", "symbol", "polled_at")
 JSON_SPACE = " \t\r\n"
-# Largest epoch-millisecond magnitude read as a time (15 digits, as for the trade stream).
-MAX_EPOCH_MILLIS = 999_999_999_999_999
 
 UNION_COLUMNS = (
     "poll_id",
@@ -51,17 +55,15 @@ def _stripped(body: Column) -> Column:
     return F.trim(body, F.lit(JSON_SPACE))
 
 
-def parsed_body(body: Column) -> Column:
-    """The body as one JSON value, or null when it is not exactly one complete value."""
-    text = _stripped(body)
-    value = F.try_parse_json(text)
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    closed = (
-        ((first == "[") & (last == "]"))
-        | ((first == "{") & (last == "}"))
-        | ~first.isin("[", "{")
-    )
-    return F.when(closed, value)
+def is_one_value(text: Column) -> Column:
+    """Whether a text is exactly one complete JSON value.
+
+    The parser ignores what follows a value. Inside an array and inside an object, anything but
+    one value breaks at least one of the two.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return in_array.isNotNull() & in_object.isNotNull()
 
 
 def element_count(text: Column, exchange_name: Column) -> Column:
@@ -81,11 +83,11 @@ def classify_poll_payloads(polls: DataFrame) -> DataFrame:
     The HTTP status is ignored: a status-200 Bybit object with a null result is an error.
     """
     text = _stripped(F.col("body"))
-    typed = spread(polls).select(
+    typed = polls.select(
         *POLL_COLUMNS,
         "body",
         text.alias("text"),
-        parsed_body(F.col("body")).isNotNull().alias("well_formed"),
+        is_one_value(text).alias("well_formed"),
     ).withColumn("n", element_count(F.col("text"), F.col("exchange_name")))
     payload_class = (
         F.when(F.col("body").isNull(), F.lit("missing"))
@@ -147,7 +149,9 @@ def _text(v: Column) -> Column:
 
 
 def _amount(v: Column) -> Column:
-    return parse_amount(_text(v))
+    """Exact amount from plain decimal text or from a JSON number, exponents included."""
+    number = _json_type(v).rlike("^(DECIMAL|DOUBLE|FLOAT)") & (F.try_variant_get(v, "$", "double") >= 0)
+    return F.coalesce(parse_amount(_text(v)), F.when(number, F.try_variant_get(v, "$", AMOUNT.simpleString())))
 
 
 def _json_type(v: Column) -> Column:
@@ -158,12 +162,9 @@ def _epoch_millis(v: Column) -> Column:
     """Epoch milliseconds from a JSON integer or a string of digits; null otherwise."""
     kind = _json_type(v)
     as_int = F.try_variant_get(v, "$", "bigint")
-    integer = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") & (
-        F.abs(as_int) <= F.lit(MAX_EPOCH_MILLIS)
-    )
-    digits = (kind == "STRING") & _text(v).rlike(EPOCH_MILLIS_REGEX)
-    return F.when(integer, F.timestamp_millis(as_int)).when(
-        digits, F.timestamp_millis(_text(v).cast("bigint"))
+    integer = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+    return F.when(integer, from_epoch_millis(as_int)).when(
+        kind == "STRING", parse_epoch_millis(_text(v))
     )
 
 

@@ -39,20 +39,3 @@ def bar_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "exchanges")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before per-row heavy work (parsing, regexes).
-
-    A small landed file is a single scan task; large inputs already scan as many partitions and
-    are left as they are, so this never adds a shuffle where the data is big.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the planner (remote clients) keep the scan as it is.
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df

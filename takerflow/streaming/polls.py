@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from takerflow.operators.polls import NORMALIZED_COLUMNS, normalize_poll_trades, rejected_poll_records
 from takerflow.schemas import TRADE_POLLS
-from takerflow.streaming.trades import DEFAULT_HORIZON, TradeStreamState, run_stream
+from takerflow.streaming.trades import TradeStreamState, run_stream
 
 POLL_TRADE_COLUMNS = ("polled_at", *NORMALIZED_COLUMNS)
 
@@ -44,10 +42,9 @@ def stream_poll_trades(
     state_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    horizon: dt.timedelta = DEFAULT_HORIZON,
 ):
     """Start (or resume) the poll stream; returns the query and its state tables."""
-    state = TradeStreamState(spark, state_dir, horizon)
+    state = TradeStreamState(spark, state_dir)
     source = read_poll_stream(spark, landing_dir, files_per_batch)
     query = run_stream(source, state, poll_batch_handler(state), available_now)
     return query, state

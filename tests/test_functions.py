@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from takerflow.functions.amounts import parse_amount
-from takerflow.functions.times import kst_second, parse_epoch_millis, parse_iso_utc, utc_second
+from takerflow.functions.times import (
+    MAX_EPOCH_MILLIS,
+    kst_second,
+    parse_epoch_millis,
+    parse_iso_utc,
+    utc_second,
+)
 
 AMOUNT_TEXT = st.one_of(
     st.from_regex(r"[0-9]{1,12}(\.[0-9]{1,12})?0{0,45}", fullmatch=True),
@@ -87,5 +93,5 @@ def test_iso_times_parse_only_real_calendar_times(spark, texts):
 def test_epoch_millis_take_digits_only(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.us for r in df.select(F.unix_micros(parse_epoch_millis(F.col("t"))).alias("us")).collect()]
-    want = [int(t) * 1000 if re.fullmatch(r"[0-9]{1,15}", t) else None for t in texts]
+    want = [int(t) * 1000 if re.fullmatch(r"[0-9]+", t) and int(t) <= MAX_EPOCH_MILLIS else None for t in texts]
     assert got == want

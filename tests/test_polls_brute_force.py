@@ -63,7 +63,7 @@ def iso_time(v):
 def epoch_ms(v):
     if isinstance(v, Num) and re.fullmatch(r"-?[0-9]+", v):
         return EPOCH + dt.timedelta(milliseconds=int(v))
-    if isinstance(v, str) and not isinstance(v, Num) and re.fullmatch(r"[0-9]{1,15}", v):
+    if isinstance(v, str) and not isinstance(v, Num) and re.fullmatch(r"[0-9]{1,16}", v):
         return EPOCH + dt.timedelta(milliseconds=int(v))
     return None
 

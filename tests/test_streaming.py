@@ -27,7 +27,8 @@ FIRST = [
      "trade_time": "n/a", "is_buyer_maker": True, "qty": "1", "received_at": utc(2021, 4, 8, 14, 0, 40)},
 ]
 SECOND = [
-    _msg(4, 100, 0, 5, False, "1", utc(2021, 4, 8, 14, 3, 0)),  # redelivery under a new msg_id
+    _msg(4, 100, 0, 5, False, "1", utc(2021, 4, 11, 9, 0, 0)),  # redelivered days later, as a new message
+    FIRST[3],  # a rejected message replayed in a later batch
     _msg(5, 103, 2, 0, False, "4", utc(2021, 4, 8, 14, 3, 1)),
     _msg(6, 104, 0, 50, True, "8", utc(2021, 4, 8, 16, 0, 0)),  # lands two hours late
 ]
@@ -60,5 +61,6 @@ def test_stream_survives_restart_and_counts_each_trade_once(spark, scratch):
     everything = feed_rows(spark, FIRST + SECOND)
     distinct = feed.dedup_feed_trades(everything).drop("copies")
     assert sorted(r.msg_id for r in state.trades().collect()) == [1, 2, 5, 6]
+    assert [r.reason for r in state.quarantined().collect()] == ["bad_time"]
     assert _rows(state.latest_sums()) == _rows(bars.minute_side_volume(distinct))
     assert _rows(state.bars()) == _rows(bars.taker_volume_bars(distinct))
