@@ -34,7 +34,9 @@ def ntz_from_micros(micros: Column) -> Column:
 
 def ntz_micros(ntz: Column) -> Column:
     """Microseconds from the epoch to a ``timestamp_ntz`` wall clock."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ntz)
+    # The difference of two wall clocks knows no time zone; timestamp_diff would use the session's.
+    seconds = (ntz - epoch_ntz()).cast("interval second").cast("decimal(19,6)")
+    return (seconds * MICROS_PER_SECOND).cast("bigint")
 
 
 def floor_micros(micros: Column, unit: int) -> Column:
@@ -77,7 +79,12 @@ def minute_of(ntz: Column) -> Column:
 
 
 def kst_from_epoch_seconds(seconds: Column) -> Column:
-    """Epoch seconds read in UTC and shown as Korean wall clock."""
+    """Epoch seconds read in UTC and shown as Korean wall clock.
+
+    Seconds beyond what a timestamp can hold count as its limits.
+    """
+    most = MAX_EPOCH_MILLIS // 1000
+    seconds = F.greatest(F.least(seconds, F.lit(most)), F.lit(-most))
     return ntz_from_micros(seconds * F.lit(MICROS_PER_SECOND) + F.lit(KST_OFFSET_MICROS))
 
 

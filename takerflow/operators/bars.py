@@ -232,3 +232,22 @@ def taker_volume_bars_positional(
 ) -> DataFrame:
     """Buy and sell series paired by position, as the original pipeline aligned them."""
     return positional_bars_from_sums(side_sums(trades, keys), keys)
+
+
+def minute_price_candles(trades: DataFrame) -> DataFrame:
+    """Open, high, low and close price of every minute with priced trades.
+
+    Open and close follow the exact trade time; ties go to the smallest and greatest message id.
+    """
+    at = F.struct("event_time", "msg_id", "price")
+    return (
+        trades.where(F.col("price").isNotNull())
+        .groupBy("exchange_name", "symbol", minute_of(F.col("time_kst")).alias("timestamp"))
+        .agg(
+            F.min(at)["price"].alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max(at)["price"].alias("close"),
+            F.count("*").alias("trades"),
+        )
+    )

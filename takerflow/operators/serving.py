@@ -27,6 +27,7 @@ from takerflow.functions.times import (
     MICROS_PER_MINUTE,
     kst_from_epoch_seconds,
     kst_wall_clock,
+    ntz_from_micros,
     ntz_micros,
 )
 from takerflow.schemas import ALL_EXCHANGES, STORED_BAR_COLUMNS, VENUES
@@ -87,12 +88,11 @@ def prune_to_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
     The span is two literals from a one-row aggregate of the requests, so the predicate reaches
     the Parquet scan (row-group statistics, and date partitions of a partitioned store).
     """
-    span = bounds.agg(F.min("lo_kst").alias("lo"), F.max("hi_kst").alias("hi")).first()
-    if span is None or span["lo"] is None:
+    ends = F.min(ntz_micros(F.col("lo_kst"))), F.max(ntz_micros(F.col("hi_kst")))
+    lo, hi = bounds.agg(*ends).first()  # as numbers, since a bound may lie past year 9999
+    if lo is None:
         return rows.where(F.lit(False))
-    lo, hi = span["lo"], span["hi"]
-    lo_lit = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
-    hi_lit = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
+    lo_lit, hi_lit = ntz_from_micros(F.lit(lo)), ntz_from_micros(F.lit(hi))
     pruned = rows.where(F.col("timestamp").between(lo_lit, hi_lit))
     if "bar_date" in rows.columns:
         pruned = pruned.where(F.col("bar_date").between(F.to_date(lo_lit), F.to_date(hi_lit)))
@@ -305,7 +305,9 @@ def serve_bar_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _ts_text(ntz: Column) -> Column:
-    return F.date_format(ntz, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS``, whatever the session's time zone."""
+    micros = F.pmod(ntz_micros(ntz), F.lit(1_000_000)).cast("string")
+    return F.concat(F.substring(ntz.cast("string"), 1, 19), F.lit("."), F.lpad(micros, 6, "0"))
 
 
 def export_bar_requests_json(requests: DataFrame, stored: DataFrame) -> DataFrame:

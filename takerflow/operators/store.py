@@ -7,10 +7,10 @@ several versions; readers resolve them with :func:`latest_bars`. Every operator
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from takerflow.functions.times import ntz_literal
+from takerflow.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, ntz_literal, truncate_ntz
 from takerflow.schemas import ALL_EXCHANGES, BAR_KEY, STORED_BAR_COLUMNS, VENUES
 
 LOAD_KEY = ("exchange_name", "symbol", "created_at")
@@ -126,3 +126,23 @@ def bar_load_summary(stored: DataFrame) -> DataFrame:
 def bars_in_range(stored: DataFrame, lo, hi) -> DataFrame:
     """Stored rows whose minute lies in ``[lo, hi]`` (Korean wall clock), both ends included."""
     return stored.where(F.col("timestamp").between(ntz_literal(lo), ntz_literal(hi))).select(*STORED_BAR_COLUMNS)
+
+
+def volume_by_period(latest: DataFrame) -> DataFrame:
+    """Sums of current bars by Korean hour and day; a day adds up its hours.
+
+    Null volumes add nothing; a period in which all are null has none. ``minutes`` counts every
+    stored minute.
+    """
+
+    def added(rows: DataFrame, unit: str, start: Column, minutes: Column) -> DataFrame:
+        return rows.groupBy("exchange_name", "symbol", start.alias("period_start")).agg(
+            F.sum("taker_buy_volume").alias("taker_buy_volume"),
+            F.sum("taker_sell_volume").alias("taker_sell_volume"),
+            F.sum(minutes).alias("minutes"),
+        ).select("exchange_name", "symbol", F.lit(unit).alias("unit"), "period_start",
+                 "taker_buy_volume", "taker_sell_volume", "minutes")
+
+    hours = added(latest, "hour", truncate_ntz(F.col("timestamp"), 60 * MICROS_PER_MINUTE), F.lit(1))
+    days = added(hours, "day", truncate_ntz(F.col("period_start"), MICROS_PER_DAY), F.col("minutes"))
+    return hours.union(days)

@@ -39,7 +39,9 @@ def normalize_poll_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_poll_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return polls.rejected_poll_records(tables.trade_polls(spark, tables_dir))
+    """Unusable payloads and invalid trade elements, set aside in a table."""
+    rejected = polls.rejected_poll_records(tables.trade_polls(spark, tables_dir))
+    return tables.set_aside(rejected, "rejected-poll-records")
 
 
 def dedup_poll_trades(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerflow.operators import serving, store
+from takerflow.plans import ingest
+from takerflow.session import new_work_dir
 from takerflow.sources import tables
 
 
@@ -39,29 +41,40 @@ def latest_version_bars_in_range(spark: SparkSession, tables_dir: str) -> DataFr
 def serve_bar_requests(
     spark: SparkSession, tables_dir: str, report_dir: str | None = None
 ) -> DataFrame:
-    """Answer every request; invalid ones are written to ``report_dir`` when one is given."""
+    """Answer every request; invalid ones are reported in a table under ``report_dir``."""
     requests = tables.bar_requests(spark, tables_dir)
-    if report_dir is not None:
-        serving.invalid_requests(requests).write.mode("overwrite").parquet(report_dir)
+    tables.set_aside(serving.invalid_requests(requests), "invalid-requests", report_dir)
     return serving.serve_bar_requests(requests, tables.bar_loads(spark, tables_dir))
 
 
 def export_bar_requests_json(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """One JSON payload per valid request; written as text lines to ``out_dir`` when given."""
+    """One JSON payload per valid request, written as text lines to ``out_dir`` as well."""
     payloads = serving.export_bar_requests_json(
         tables.bar_requests(spark, tables_dir), tables.bar_loads(spark, tables_dir)
     )
-    if out_dir is not None:
-        line = F.concat(
-            F.lit('{"request_id":'), F.col("request_id").cast("string"),
-            F.lit(',"payload":'), F.col("payload"), F.lit("}"),
-        )
-        payloads.select(line.alias("value")).write.mode("overwrite").text(out_dir)
+    line = F.concat(
+        F.lit('{"request_id":'), F.col("request_id").cast("string"),
+        F.lit(',"payload":'), F.col("payload"), F.lit("}"),
+    )
+    folder = out_dir or new_work_dir(spark, "bar-request-answers")
+    payloads.select(line.alias("value")).write.text(folder)
     return payloads
 
 
+def answer_requests_after_ingest(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load the trade stream's bars into the store, then answer every request from that store."""
+    root = work_dir or new_work_dir(spark, "ingest-and-answer")
+    ingest.ingest_feed_to_bar_store(spark, tables_dir, work_dir=root)
+    requests = tables.bar_requests(spark, tables_dir)
+    tables.set_aside(serving.invalid_requests(requests), "invalid-requests")
+    current = ingest.open_store(spark, tables_dir, root).latest()
+    return serving.serve_bar_requests(requests, current)
+
+
 REQUEST_BOUNDS_SQL = """
 SELECT request_id, exchange,
   exchange IN ('binance', 'bitmex', 'bybit', 'all_exchange') AS valid,

@@ -16,6 +16,11 @@ def latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.latest_bars(tables.bar_loads(spark, tables_dir))
 
 
+def taker_volume_by_hour_and_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars added up to Korean hours and days, with the number of minutes each has."""
+    return store.volume_by_period(latest_bars(spark, tables_dir))
+
+
 def duplicated_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.duplicated_minutes(tables.bar_loads(spark, tables_dir))
 
@@ -113,3 +118,13 @@ FROM loads l LEFT JOIN current c USING (exchange_name, symbol, created_at)"""
 BARS_IN_RANGE_SQL = f"""
 SELECT * FROM bar_loads
 WHERE timestamp BETWEEN TIMESTAMP '{DEFAULT_RANGE[0]}' AND TIMESTAMP '{DEFAULT_RANGE[1]}'"""
+
+TAKER_VOLUME_BY_HOUR_AND_DAY_SQL = f"""
+WITH latest AS ({LATEST_BARS_SQL}), both_units AS (
+  SELECT 'hour' AS unit, date_trunc('hour', "timestamp") AS period_start, * FROM latest
+  UNION ALL
+  SELECT 'day', date_trunc('day', "timestamp"), * FROM latest)
+SELECT exchange_name, symbol, unit, CAST(period_start AS TIMESTAMP) AS period_start,
+  sum(taker_buy_volume) AS taker_buy_volume, sum(taker_sell_volume) AS taker_sell_volume,
+  count(*) AS minutes
+FROM both_units GROUP BY ALL"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from takerflow import schemas
+from takerflow.session import new_work_dir
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,3 +40,13 @@ def bar_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "exchanges")
+
+
+def set_aside(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write rejected input as a table that can be inspected and replayed; returns it read back.
+
+    Without a folder, the table gets one under the session's shared work folder.
+    """
+    path = folder or new_work_dir(rows.sparkSession, name)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
