@@ -45,6 +45,8 @@ class TextEncoder:
         self.added = [token["content"] for token in json.loads(definition)["added_tokens"]]
         self.marks = {mark: self.whole(mark) for mark in ".,"}
         self.line_break = self.whole("\n")
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         #: The letter a leading space becomes, if the vocabulary keeps spaces.
         self.space = BYTE_LETTERS[32] if self.whole(" ") else ""
         self.pieces: dict[str, bytes] = {}
@@ -109,8 +111,11 @@ class TextEncoder:
             before, space, piece = self.line_break, "", piece[1:]
         if piece[-1:] in self.marks:
             after, piece = self.marks[piece[-1]], piece[:-1]
-        if self.tokenizer.normalizer:
-            piece = self.tokenizer.normalizer.normalize_str(piece)
+        if self.tokenizer.normalizer:  # only the case of an ASCII word can change
+            if not piece.isascii():
+                piece = self.tokenizer.normalizer.normalize_str(piece)
+            elif self.lowers:
+                piece = piece.lower()
         if not piece.isalpha():
             return None
         if not piece.isascii():
