@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from takerflow.session import new_work_dir
 
 #: Most words whose hash a task remembers; further words are hashed again each time.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -137,7 +137,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFr
         part = TaskContext.get().partitionId()
         encoder = encoder_for(definition.value)
         made: Counter = Counter()
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             rows = []
             for doc_id, text in zip(*(column.to_pylist() for column in batch), strict=True):
                 ids = encoder.ids(text) + end

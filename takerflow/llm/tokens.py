@@ -17,7 +17,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 from tokenizers import Tokenizer
 
 #: Most pieces remembered in each of two generations; the older one is dropped when both are full.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 LONG_SPACE = re.compile(r"\s\s\s")
 #: White space at an edge of a piece that its neighbour may belong to.
 EDGE_SPACE = re.compile(r"\A\n\s|\A[^\S\n]|\s\Z")
