@@ -27,7 +27,8 @@ PASS_CHARS = 200_000_000
 SEPARATORS = bytes(
     32 if i < 128 and not chr(i).isalnum() else i for i in range(256)
 )
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: The same words in a text that still has its capitals.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 HITS_TYPE = (
     T.StructType()

@@ -65,6 +65,12 @@ def test_removal_keeps_clean_rows_and_the_rest_of_hit_ones(spark, documents):
     ]
 
 
+def test_removal_counts_capitalised_words(spark, documents):
+    shouted = f"A B C. Keep ÉTÉ This {ITEM.upper()} And {'More ' * 12}"
+    kept = remove_benchmark_text(documents([shouted]), items(spark)).collect()
+    assert [r["text"] for r in kept] == [f"A B C. Keep ÉTÉ This  And {'More ' * 12}"]
+
+
 def test_empty_tables(spark, documents):
     assert find_benchmark_text(documents([]), items(spark)).collect() == []
     rows = find_benchmark_text(documents(["a b"]), items(spark, [])).collect()
