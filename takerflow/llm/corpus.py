@@ -11,9 +11,20 @@ from takerflow.session import new_work_dir
 
 #: Most words whose hash a task remembers; further words are hashed again each time.
 REMEMBERED_WORDS = 300_000
+#: Rows and bytes that Spark hands to Python at once; texts differ too much in length for more rows.
+BATCH_ROWS = 1000
+BATCH_BYTES = 16 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session pass texts to Python in batches that stay small in memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Open a table of texts."""
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -23,6 +34,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The rows survive lost executors, and later steps do not compute them again.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

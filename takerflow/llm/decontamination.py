@@ -130,7 +130,8 @@ def hits_against(windows: Broadcast):
             )
         return pa.array(rows, HITS)
 
-    return F.arrow_udf(hits, HITS_TYPE)
+    # Spark repeats a deterministic function below a filter on its result.
+    return F.arrow_udf(hits, HITS_TYPE).asNondeterministic()
 
 
 def find_benchmark_text(

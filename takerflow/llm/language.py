@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from takerflow.llm.corpus import table
+from takerflow.llm.corpus import bound_batches, table
 
 FEATURES = 4096
 #: Labelled documents to learn from, over all languages; the sample follows a hash of the id.
@@ -142,6 +142,7 @@ def learn_languages(
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
     """Language and score of a text column, as a struct; ``und`` for texts without a letter."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predicted(texts: pa.Array) -> pa.Array:
@@ -151,7 +152,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
             [columns[0], columns[1].cast(pa.float64())], ["lang", "score"]
         )
 
-    return F.arrow_udf(predicted, PREDICTION)(text)
+    # Spark repeats a deterministic function below a filter on its result.
+    return F.arrow_udf(predicted, PREDICTION).asNondeterministic()(text)
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from takerflow.llm.corpus import table
+from takerflow.llm.corpus import bound_batches, table
 from takerflow.llm.tokens import encoder_for, tokenizer_definition
 from takerflow.session import new_work_dir
 
@@ -128,6 +128,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFr
     ``nth`` numbers the pieces of one length within the partition ``part`` that made them.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
@@ -137,7 +138,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFr
         part = TaskContext.get().partitionId()
         encoder = encoder_for(definition.value)
         made: Counter = Counter()
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+        for batch in batches:
             rows = []
             for doc_id, text in zip(*(column.to_pylist() for column in batch), strict=True):
                 ids = encoder.ids(text) + end
@@ -152,6 +153,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFr
                     [pa.array(c, f.type) for c, f in zip(columns, PIECES, strict=True)],
                     schema=PIECES,
                 )
+        encoder.rest()
 
     path = new_work_dir(spark, "packing-pieces")
     columns = docs.select(F.col("doc_id").cast("long"), "text")

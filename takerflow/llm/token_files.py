@@ -86,6 +86,7 @@ def write_token_files(
                     doc_ids, tokens, size = [], [], 0
         if doc_ids:
             yield chunk()
+        encoder.rest()
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

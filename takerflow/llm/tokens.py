@@ -80,6 +80,10 @@ class TextEncoder:
             + (self.whole(tail) if tail else b"")
         )
 
+    def rest(self) -> None:
+        """Forget the older generation between tasks, so that an idle process holds less."""
+        self.older = {}
+
     def whole(self, text: str) -> bytes:
         return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
