@@ -6,7 +6,9 @@ The join is exact: it misses no pair at or above the wanted Jaccard similarity.
 2. Two similar sets differ in few shingles. When shingles are dealt into more parts than can differ,
    some part is equal in both. Nodes that share such a part may be similar.
 3. A short parity sketch gives a lower bound of how many shingles differ. Pairs over the limit go.
-   What is left falls into small neighbourhoods of similar documents.
+   Where many nodes share a part, each is first compared with one of them. Only nodes that this
+   leaves apart are compared with the others, in blocks. What is left falls into small
+   neighbourhoods of similar documents.
 4. Each neighbourhood is joined by a token-group matrix: similar documents form groups, each group
    keeps the union of its shingles, and a document is compared with a group's members only if it
    shares enough with that union.
@@ -29,9 +31,9 @@ from takerflow.llm.substrings import by_bucket
 #: Sizes of one class differ by this factor at most; it must exceed the factor between the sizes of
 #: similar sets.
 CLASS_RATIO = 1.4
-#: Signatures that more nodes share are compared by sketches in one go, not as listed pairs.
+#: Signatures that more nodes share are compared by sketches in blocks, not as listed pairs.
 LISTED = 32
-#: Nodes of a neighbourhood that one task compares with as many others.
+#: Nodes of a crowd or neighbourhood that one task compares with as many others.
 BLOCK_NODES = 1000
 #: Documents whose shingles form one union.
 GROUP_NODES = 16
@@ -122,21 +124,6 @@ def linked(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np
     return 100 * shared >= percent * (a + b - shared)
 
 
-def neighbours(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first set of its connected neighbourhood by the sketches' bounds."""
-    least = min(map(len, sketches))
-    cells = np.array([folded(s, least) for s in sketches])
-    labels = np.arange(len(sizes))
-    while True:
-        before = labels.copy()
-        for i in range(len(sizes)):
-            differ = np.bitwise_count(cells ^ cells[i]).sum(axis=1)
-            near = differ <= may_differ(sizes, sizes[i], percent)
-            labels[near] = labels[near].min()
-        if (labels == before).all():
-            return labels
-
-
 class Links:
     """Merges sets that are linked, and remembers which set leads each component."""
 
@@ -149,6 +136,22 @@ class Links:
             self.leads[np.isin(self.leads, leads)] = leads[0]
 
 
+def neighbours(sizes: np.ndarray, sketches: list[np.ndarray], percent: int, own: int) -> np.ndarray:
+    """For each set the first set of its component, by the sketches' bounds.
+
+    The first ``own`` sets are compared with the others, or among themselves if there are no others.
+    """
+    least = min(map(len, sketches))
+    cells = np.array([folded(s, least) for s in sketches]).view(np.uint64)
+    start = own if own < len(sizes) else 0
+    links = Links(len(sizes))
+    for i in range(own):
+        differ = np.bitwise_count(cells[start:] ^ cells[i]).sum(axis=1)
+        near = np.flatnonzero(differ <= may_differ(sizes[start:], sizes[i], percent))
+        links.join(np.append(near + start, i))
+    return links.leads
+
+
 def join_by_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first set of its component, by links between all the sets.
 
@@ -204,7 +207,10 @@ def described_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def candidates(docs: DataFrame, words: int, percent: int, count: int) -> DataFrame:
-    """Pairs of nodes that share a signature, and members of signatures that many nodes share."""
+    """Pairs of nodes (a, b) that share a signature.
+
+    A signature that many nodes share is named, and pairs its smallest node with each member.
+    """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, parts, seen, size = WordHashes(), [], set(), 0
@@ -246,7 +252,7 @@ def candidates(docs: DataFrame, words: int, percent: int, count: int) -> DataFra
         for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
             own = nodes[start : start + size].tolist()
             if size > LISTED:
-                members += [(int(keys[start] >> np.uint64(1)), node, None) for node in own]
+                members += [(int(keys[start] >> np.uint64(1)), own[0], node) for node in own]
             else:
                 pairs.update((a, b) for i, b in enumerate(own) for a in own[:i])
         found = members + [(None, a, b) for a, b in pairs]
@@ -257,8 +263,8 @@ def candidates(docs: DataFrame, words: int, percent: int, count: int) -> DataFra
     return entries.groupBy("bucket").applyInArrow(shared, CANDIDATES_DDL)
 
 
-def near_pairs(found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all nodes whose sketches allow them to be similar."""
+def neighbourhoods(found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Neighbourhoods (node, root) that hold together all nodes whose sketches allow similarity."""
 
     def close(sizes_a: pa.Array, a: pa.Array, sizes_b: pa.Array, b: pa.Array) -> pa.Array:
         limits = may_differ(sizes_a.to_numpy(), sizes_b.to_numpy(), percent)
@@ -270,28 +276,73 @@ def near_pairs(found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         least = min(len(x), len(y))
         return int(np.bitwise_count(folded(x, least) ^ folded(y, least)).sum())
 
-    def connected(rows: pa.Table) -> pa.Table:
-        own = rows["a"].to_numpy()
-        sketches = [np.frombuffer(s, np.uint8) for s in rows["sketch"].to_pylist()]
-        labels = neighbours(rows["size"].to_numpy(), sketches, percent)
-        return pa.table({"a": own, "b": own[labels]}).filter(pa.array(own != own[labels]))
-
     sides = [nodes.select(*(F.col(c).alias(c if c == side else f"{c}_{side}") for c in (side, "size", "sketch")))
              for nodes, side in ((nodes.withColumnRenamed("node", "a"), "a"), (nodes.withColumnRenamed("node", "b"), "b"))]
     pairs = (
-        found.where("b is not null").select("a", "b").distinct()
+        found.where("a <> b").select("a", "b").distinct()
         .join(sides[0], "a")
         .join(sides[1], "b")
         .where(F.arrow_udf(close, T.BooleanType())("size_a", "sketch_a", "size_b", "sketch_b"))
         .select("a", "b")
     )
-    crowds = (
-        found.where("b is null").select("signature", "a")
-        .join(nodes.withColumnRenamed("node", "a"), "a")
-        .groupBy("signature")
+    near = components(pairs)
+    apart = crowds_apart(found, near)
+    if apart.isEmpty():
+        return near
+    links = near.toDF("a", "b").union(links_in_crowds(apart, nodes, percent))
+    return components(links)
+
+
+def crowds_apart(found: DataFrame, near: DataFrame) -> DataFrame:
+    """Members of the crowds, each a signature's, that are not yet in one neighbourhood.
+
+    Of crowds with the same members one is returned. ``away`` marks nodes outside the neighbourhood
+    of the crowd's smallest node; ``n_away`` and ``n_settled`` count both kinds.
+    """
+    root, main = F.coalesce("root", "node"), F.coalesce("main", "lead")
+    crowds = stored(
+        found.where("signature is not null").select("signature", F.col("a").alias("lead"), F.col("b").alias("node"))
+        .join(near, "node", "left")
+        .join(near.toDF("lead", "main"), "lead", "left")
+        .select("signature", "node", (root != main).alias("away")),
+        "shingle-crowds",
+    )
+    members = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    counts = crowds.groupBy("signature").agg(
+        F.count_if("away").alias("n_away"), F.count_if(~F.col("away")).alias("n_settled"), *members
+    )
+    kept = counts.where("n_away > 0").groupBy("n_away", "n_settled", "members_0", "members_1")
+    return stored(crowds.join(kept.agg(F.min("signature").alias("signature")), "signature")
+                  .select("signature", "node", "away", "n_away", "n_settled"), "shingle-crowds")
+
+
+def links_in_crowds(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of nodes that are away with all others of their crowd, by pairs of blocks."""
+
+    def connected(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block")
+        own, block = rows["node"].to_numpy(), rows["block"].to_numpy()
+        sketches = [np.frombuffer(s, np.uint8) for s in rows["sketch"].to_pylist()]
+        first = int((block == rows["i"][0].as_py()).sum())
+        if first in (0, len(own)) and rows["i"][0] != rows["j"][0]:  # one of the blocks is empty
+            return pa.table({"a": own[:0], "b": own[:0]})
+        leads = own[neighbours(rows["size"].to_numpy(), sketches, percent, first)]
+        return pa.table({"a": own, "b": leads}).filter(pa.array(own != leads))
+
+    away, settled = (F.ceil(F.col(n) / BLOCK_NODES).cast("int") for n in ("n_away", "n_settled"))
+    place = F.xxhash64("node")
+    block = F.when(F.col("away"), F.pmod(place, away)).otherwise(away + F.pmod(place, settled))
+    last = F.when(F.col("away"), away + settled - 1).otherwise(away - 1)
+    dealt = apart.join(nodes, "node").select(
+        "signature", "node", "size", "sketch", block.cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), last)).alias("other"),
+    )
+    return (
+        dealt.withColumn("i", F.least("block", "other"))
+        .withColumn("j", F.greatest("block", "other"))
+        .groupBy("signature", "i", "j")
         .applyInArrow(connected, "a bigint, b bigint")
     )
-    return pairs.union(crowds)
 
 
 def similar_nodes(near: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -341,7 +392,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         .agg(F.min("doc_id").alias("first"), F.max("size").alias("size"), F.max("sketch").alias("sketch"))
     )
     found = stored(candidates(docs, words, percent, bucket_count(docs)), "shingle-candidates")
-    near = components(near_pairs(found, nodes, percent))
+    near = neighbourhoods(found, nodes, percent)
     roots = components(similar_nodes(near, docs, nodes, words, percent))
     rooted = nodes.select("node", "first").join(roots, "node", "left")
     rooted = rooted.select("node", "first", F.coalesce("root", "node").alias("root"))

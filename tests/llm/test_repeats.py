@@ -49,6 +49,27 @@ def test_components_as_brute_force_finds_them(spark, documents, monkeypatch, siz
     assert [tuple(r) for r in found] == plain_components(texts, size, percent)
 
 
+def test_no_task_compares_a_whole_crowd(spark, documents, monkeypatch):
+    compare = jaccard.neighbours
+
+    def bounded(sizes, *others):
+        assert len(sizes) <= 40, "more than two blocks in one task"
+        return compare(sizes, *others)
+
+    monkeypatch.setattr(jaccard, "neighbours", bounded)
+    monkeypatch.setattr(jaccard, "LISTED", 4)
+    monkeypatch.setattr(jaccard, "BLOCK_NODES", 10)
+    pick = random.Random(5)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(120):  # most copies are similar to some others, but not to all
+        words = list(base)
+        for at in pick.sample(range(200), pick.randint(1, 9)):
+            words[at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    found = jaccard.link_similar(documents(texts), 5, 80).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == plain_components(texts, 5, 80)
+
+
 def test_passages_as_brute_force_finds_them(spark, documents):
     texts = corpus(1)
     rows = substrings.remove_repeated_passages(documents(texts)).orderBy("doc_id").collect()
