@@ -10,6 +10,7 @@ above a threshold are generalised or removed in the documents that hold the valu
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,8 +25,9 @@ from takerflow.llm.corpus import stored, table
 KINDS = ("email", "ip", "card", "phone")
 #: Words looked at on each side of a protected value.
 NEARBY_WORDS = 8
-#: Different contexts that must show a word beside a value before it counts as a sign of it.
-LEAST_CONTEXTS = 3
+#: Texts added to those with a word, in which the value is as frequent as anywhere. They keep a
+#: word seen once from counting as certain.
+PRIOR_TEXTS = 1.0
 #: Shares of a value's information: from the first on a word is generalised, from the second removed.
 GENERALISED, REMOVED = 0.75, 0.95
 #: Size of the filter that keeps words never seen beside a value out of the corpus counts.
@@ -90,22 +92,22 @@ def find_values(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def contexts(text: str, values: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, list[str]]]:
-    """For each value its hash, a hash of its surroundings, and the different words nearby."""
+    """For each value its hash, a hash of the text, and the different words nearby."""
+    whole = xxhash.xxh3_64_intdigest(text) >> 1 if values else 0
     for _, start, end in values:
         before = WORD.findall(text, max(0, start - 40 * NEARBY_WORDS), start)[-NEARBY_WORDS:]
         after = WORD.findall(text, end, end + 40 * NEARBY_WORDS)[:NEARBY_WORDS]
-        nearby = [word.lower() for word in before + after]
-        around = xxhash.xxh3_64_intdigest(" ".join(nearby)) >> 1
-        yield xxhash.xxh3_64_intdigest(text[start:end]) >> 1, around, sorted(set(nearby))
+        nearby = {word.lower() for word in before + after}
+        yield xxhash.xxh3_64_intdigest(text[start:end]) >> 1, whole, sorted(nearby)
 
 
 FOUND_DDL = (
     "doc_id bigint, spans array<struct<kind:string,start:int,end:int>>, text string, "
-    "contexts array<struct<value:bigint,around:bigint,words:array<string>>>"
+    "contexts array<struct<value:bigint,source:bigint,words:array<string>>>"
 )
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 CONTEXTS = pa.list_(
-    pa.struct([("value", pa.int64()), ("around", pa.int64()), ("words", pa.list_(pa.string()))])
+    pa.struct([("value", pa.int64()), ("source", pa.int64()), ("words", pa.list_(pa.string()))])
 )
 
 
@@ -119,7 +121,7 @@ def values_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column(1).to_pylist()
         spans = [find_values(text) for text in texts]
         near = [
-            [dict(zip(("value", "around", "words"), c)) for c in contexts(text or "", own)]
+            [dict(zip(("value", "source", "words"), c)) for c in contexts(text or "", own)]
             for text, own in zip(texts, spans, strict=True)
         ]
         kept = [text if own else None for text, own in zip(texts, spans, strict=True)]
@@ -133,59 +135,89 @@ def bucket(word):
     return F.pmod(F.crc32(F.encode(word, "utf-8")), F.lit(FILTER_BUCKETS)).cast("int")
 
 
-def documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """In how many documents each of the words occurs, counted within tasks first."""
-    import zlib
+class WordFilter:
+    """Tells of a word whether it may be one of the words of a table."""
 
-    buckets = words.select(bucket(F.col("word")).alias("b")).distinct().collect()
-    wanted = np.zeros(FILTER_BUCKETS, bool)
-    wanted[[row["b"] for row in buckets]] = True
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    def __init__(self, words: DataFrame):
+        buckets = words.select(bucket(F.col("word")).alias("b")).distinct().collect()
+        self.wanted = np.zeros(FILTER_BUCKETS, bool)
+        self.wanted[[row["b"] for row in buckets]] = True
+        self.known: dict[str, bool] = {}
+
+    def of(self, text: str) -> list[str]:
+        """The different words of a text that may be in the table."""
+        found = []
+        for word in set(WORD.findall(text.lower())):
+            if (wanted := self.known.get(word)) is None:
+                wanted = bool(self.wanted[zlib.crc32(word.encode()) % FILTER_BUCKETS])
+                if len(self.known) < 500_000:
+                    self.known[word] = wanted
+            if wanted:
+                found.append(word)
+        return found
+
+
+def texts_with(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """In how many texts each word occurs; the empty word stands for all texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(WordFilter(words))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, known = shared.value, {}
         for batch in batches:
-            counts: Counter = Counter()
+            counts = Counter({"": batch.num_rows})
             for text in batch.column(0).to_pylist():
-                for word in set(WORD.findall((text or "").lower())):
-                    if word not in known and len(known) < 500_000:
-                        known[word] = wanted[zlib.crc32(word.encode()) % FILTER_BUCKETS]
-                    if known.get(word, True):
-                        counts[word] += 1
+                counts.update(shared.value.of(text))
             yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())},
                 pa.schema([("word", pa.string()), ("n", pa.int64())]))
 
-    found = docs.select("text").mapInArrow(counted, "word string, n bigint")
+    texts = docs.select("text").where("text is not null")
+    found = texts.mapInArrow(counted, "word string, n bigint")
     return found.groupBy("word").agg(F.sum("n").alias("n_word"))
 
 
 def revealing_words(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of protected value and word, with the share of the value's information revealed."""
-    seen = found.select(F.explode("contexts").alias("c")).select("c.value", "c.around", "c.words")
-    distinct = seen.dropDuplicates(["value", "around"])  # copies of a text prove nothing new
-    per_value = distinct.groupBy("value").agg(F.count("*").alias("n_value"))
+    seen = found.select(F.explode("contexts").alias("c")).select("c.value", "c.source", "c.words")
+    per_value = seen.select("value", "source").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     pairs = stored(
-        distinct.select("value", F.explode("words").alias("word"))
+        seen.select("value", "source", F.explode("words").alias("word")).distinct()
         .groupBy("value", "word")
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= LEAST_CONTEXTS),
+        .agg(F.count("*").alias("n_both")),
         "nearby-words",
     )
-    if pairs.isEmpty():
-        return pairs.select("value", "word", F.lit(0.0).alias("revealed"))
-    total = F.lit(float(docs.count()))
-    value, both = F.col("n_value"), F.col("n_both")
-    word = F.greatest("n_word", "n_both")
-    shared = F.log2(F.greatest(total * both / (value * word), F.lit(1.0)))
-    revealed = shared / F.log2(F.greatest(total / value, F.lit(2.0)))
+    counts = stored(texts_with(docs, pairs), "word-counts")
+    all_texts = counts.where("word = ''").first()
+    total = F.lit(float(all_texts["n_word"] if all_texts else 1))
+    usual = F.col("n_value") / total
+    beside = (F.col("n_both") + PRIOR_TEXTS * usual) / (F.col("n_word") + PRIOR_TEXTS)
+    revealed = F.log2(beside / usual) / F.log2(F.greatest(1 / usual, F.lit(2.0)))
     return (
         pairs.join(per_value, "value")
-        .join(documents_with(docs, pairs.select("word")), "word")
+        .join(counts, "word")
         .select("value", "word", F.least(revealed, F.lit(1.0)).alias("revealed"))
         .where(F.col("revealed") >= GENERALISED)
     )
 
 
+def words_beside_values(found: DataFrame, words: DataFrame) -> DataFrame:
+    """row, value and word for every value of a text and each of its words that may be in a table."""
+    shared = found.sparkSession.sparkContext.broadcast(WordFilter(words))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [shared.value.of(text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("values"), pa.array(own, pa.list_(pa.string()))],
+                ["row", "values", "words"],
+            )
+
+    texts = found.where("text is not null").select(
+        "row", F.array_distinct("contexts.value").alias("values"), "text"
+    )
+    lists = texts.mapInArrow(listed, "row bigint, values array<bigint>, words array<string>")
+    each = lists.select("row", "words", F.explode("values").alias("value"))
+    return each.select("row", "value", F.explode("words").alias("word"))
+
+
 def sanitized(text: str, spans: list[tuple[str, int, int]]) -> str:
     """The text with values and words replaced by their kind, and removed words left out."""
     parts, done = [], 0
@@ -229,11 +261,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         rows.mapInArrow(values_found, FOUND_DDL).withColumn("row", F.monotonically_increasing_id()),
         "personal-data",
     )
-    words = revealing_words(found, rows)
+    words = stored(revealing_words(found, rows), "revealing-words")
     signs = (
-        found.select("row", F.explode("contexts.value").alias("value"))
-        .distinct()
-        .join(words, "value")
+        words_beside_values(found, words)
+        .join(words, ["value", "word"])
         .groupBy("row", "word")
         .agg(F.max("revealed").alias("revealed"))
         .groupBy("row")

@@ -60,6 +60,13 @@ def test_words_that_reveal_a_value_are_removed(spark, documents):
     assert personal_data.find_personal_data(documents([])).collect() == []
 
 
+def test_a_name_beside_a_value_seen_once_is_hidden(spark, documents):
+    texts = ["please write to zorblax at z@example.com about the house"]
+    texts += [f"please write to them at noon about the house number {'i' * i}" for i in range(60)]
+    row = personal_data.find_personal_data(documents(texts)).where("doc_id = 0").first()
+    assert row["sanitized"] == "please write to [word] at [email] about the house"
+
+
 def test_overlapping_spans_are_replaced_once():
     assert sanitized("call 4111 now", [("card", 5, 9), ("phone", 6, 9)]) == "call [card] now"
 
