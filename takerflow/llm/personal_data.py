@@ -4,7 +4,8 @@ Addresses and numbers are found by their form. Removing them is not enough if a
 almost only beside one of them: whoever knows the word can guess the value. So the corpus is
 asked how much each nearby word tells about a protected value, as the share of the value's
 information that the word reveals (pointwise mutual information over self-information). Words
-above a threshold are generalised or removed in the documents that hold the value.
+above a threshold are generalised or removed in the documents that hold the value. All counts are
+of different texts, so copies neither add evidence nor hide it.
 """
 
 from __future__ import annotations
@@ -158,7 +159,7 @@ class WordFilter:
 
 
 def texts_with(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """In how many texts each word occurs; the empty word stands for all texts."""
+    """In how many different texts each word occurs; the empty word stands for all texts."""
     shared = docs.sparkSession.sparkContext.broadcast(WordFilter(words))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +170,7 @@ def texts_with(docs: DataFrame, words: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())},
                 pa.schema([("word", pa.string()), ("n", pa.int64())]))
 
-    texts = docs.select("text").where("text is not null")
+    texts = docs.select("text").where("text is not null").distinct()
     found = texts.mapInArrow(counted, "word string, n bigint")
     return found.groupBy("word").agg(F.sum("n").alias("n_word"))
 

@@ -67,6 +67,13 @@ def test_a_name_beside_a_value_seen_once_is_hidden(spark, documents):
     assert row["sanitized"] == "please write to [word] at [email] about the house"
 
 
+def test_copies_do_not_hide_a_revealing_word(spark, documents):
+    texts = [f"{name} mail from zorblax at z@example.com" for name in ("red", "blue", "green")]
+    texts += texts[:1] * 300 + [f"mail from noon at {'i' * i}" for i in range(200)]
+    rows = personal_data.find_personal_data(documents(texts)).where("doc_id < 303").collect()
+    assert len(rows) == 303 and not any("zorblax" in row["sanitized"] for row in rows)
+
+
 def test_overlapping_spans_are_replaced_once():
     assert sanitized("call 4111 now", [("card", 5, 9), ("phone", 6, 9)]) == "call [card] now"
 
