@@ -12,14 +12,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from takerflow.llm.corpus import bound_batches, table
 
 FEATURES = 4096
-#: Labelled documents to learn from, over all languages; the sample follows a hash of the id.
+#: Labelled documents to learn from, over all languages; those with the smallest hashes are taken.
 TRAINING_DOCUMENTS = 6000
 UNKNOWN = "und"
 
@@ -117,6 +117,26 @@ def packed_features(texts: pa.Array) -> pa.Array:
     return pa.array([features(t).astype("<f2").tobytes() for t in texts.to_pylist()], pa.binary())
 
 
+def training_rows(docs: DataFrame, sample: int, text: str = "text", label: str = "lang") -> DataFrame:
+    """lang and text of an equal number of labelled rows per language, at least one of each.
+
+    They are the rows with the smallest hashes. Hashes are evenly spread, so a bound by the number of
+    rows leaves little more than the wanted ones to sort.
+    """
+    labelled = docs.select(
+        F.col(label).alias("lang"), F.col(text).alias("text"), F.xxhash64("doc_id", text).alias("order")
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = labelled.groupBy("lang").count().collect()
+    each = max(1, sample // max(1, len(counts)))
+    shares = [(r["lang"], (2 * each + 50) / r["count"]) for r in counts]
+    bounds = [(lang, int(share * 2**64) - 2**63 if share < 1 else 2**63 - 1) for lang, share in shares]
+    bounded = labelled.join(
+        F.broadcast(docs.sparkSession.createDataFrame(bounds, "lang string, bound long")), "lang"
+    ).where("order <= bound")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    return bounded.withColumn("place", place).where(F.col("place") <= each).select("lang", "text")
+
+
 def learn_languages(
     docs: DataFrame, sample: int = TRAINING_DOCUMENTS, text: str = "text", label: str = "lang"
 ) -> LanguageModel:
@@ -125,19 +145,8 @@ def learn_languages(
     Each language gives an equal number where it has as many. Without labelled rows, the model
     predicts nothing.
     """
-    labelled = docs.select(
-        F.col(label).alias("lang"), F.col(text).alias("text"), F.xxhash64("doc_id").alias("order")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
-    each = sample / max(1, len(counts))
-    chosen = F.lit(False)
-    for row in counts:
-        share = min(1.0, each / row["count"])
-        chosen |= (F.col("lang") == row["lang"]) & (
-            F.pmod("order", F.lit(1 << 20)) < int(share * (1 << 20))
-        )
-    rows = labelled.where(chosen).select("lang", packed_features("text").alias("x")).collect()
-    return LanguageModel([(r["lang"], np.frombuffer(r["x"], "<f2")) for r in sorted(rows)])
+    rows = training_rows(docs, sample, text, label).select("lang", packed_features("text").alias("x"))
+    return LanguageModel([(r["lang"], np.frombuffer(r["x"], "<f2")) for r in sorted(rows.collect())])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
@@ -157,8 +166,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Set every row's lang to the predicted one and drop rows without a recognisable language."""
+    """Set every row's lang to the predicted one and drop rows without a recognisable language.
+
+    If no row has a label to learn from, all texts with a letter stay as they are.
+    """
     model = learn_languages(docs)
+    if model.families is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (
         docs.withColumn("_predicted", predict_languages(docs, model))
         .where(F.col("_predicted.lang") != UNKNOWN)

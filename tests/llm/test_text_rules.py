@@ -141,3 +141,15 @@ def test_texts_without_letters_have_no_language(spark, documents):
     assert [r["doc_id"] for r in language.keep_known_languages(docs).collect()] == [3, 4]
     model = language.learn_languages(docs.limit(0))
     assert model.predict("text") == ("und", 0.0)
+
+
+def test_every_language_is_learned_however_large_or_rare(spark):
+    large = spark.range(1_200_000).selectExpr("id doc_id", "'the cat' text", "'en' lang")
+    rare = spark.range(250).selectExpr("id doc_id", "'a text' text", "concat('x', id) lang")
+    rows = language.training_rows(large.union(rare), 251).collect()
+    assert sorted(r["lang"] for r in rows) == sorted(["en", *(f"x{i}" for i in range(250))])
+
+
+def test_documents_stay_if_no_language_is_known(spark, documents):
+    docs = documents(["the cat", "12", None]).selectExpr("doc_id", "text", "cast(null as string) lang")
+    assert [tuple(r) for r in language.keep_known_languages(docs).collect()] == [(0, "the cat", None)]
