@@ -9,6 +9,7 @@ Any public job of ``takerflow.plans`` that takes (session, tables folder) can be
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -41,12 +42,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out_dir", help="where the result is written as Parquet")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     parser.add_argument("--store", help="folder of the lasting bar store that ingest jobs load into")
-    parser.add_argument("--stamp", help="load stamp, as ISO text with an offset")
+    parser.add_argument("--stamp", help="load stamp, as ISO text with an offset; with --store, the current time by default")
     args = parser.parse_args(argv)
     job = available[args.job]
+    takes = inspect.signature(job).parameters.keys()
     options = {"work_dir": args.store, "stamp": args.stamp}
+    if args.store and "stamp" in takes and not args.stamp:  # each run is newer than the one before
+        options["stamp"] = dt.datetime.now(dt.timezone.utc).isoformat()
     options = {name: value for name, value in options.items() if value is not None}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+    if unknown := options.keys() - takes:
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"takerflow-{args.job}").getOrCreate()
     ensure_checkpoint_dir(spark)

@@ -23,10 +23,13 @@ from takerflow.functions.times import (
     MICROS_PER_MINUTE,
     minute_of,
     ntz_from_micros,
+    ntz_literal,
     ntz_micros,
 )
 
 DEFAULT_KEYS = ("exchange_name", "symbol")
+#: First and last Korean wall-clock minute, as text or datetimes.
+Bounds = tuple
 
 
 def _zero() -> Column:
@@ -119,13 +122,18 @@ def _run_end() -> Column:
     return F.coalesce(F.col("next_us") - F.lit(MICROS_PER_MINUTE), F.col("m_us"))
 
 
-def zero_filled_side_volume(trades: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Every minute between a side's first and last trade minute, zero where it has no trade."""
+def zero_filled_side_volume(
+    trades: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, bounds: Bounds | None = None
+) -> DataFrame:
+    """Every minute between a side's first and last trade minute, zero where it has no trade.
+
+    Trades outside ``bounds`` (the first and last Korean minute) are ignored.
+    """
     group = [*keys, "side"]
     sums = trades.groupBy(*group, minute_of(F.col("time_kst")).alias("timestamp")).agg(
         F.sum("qty").alias("volume")
     )
-    gaps = with_gaps(sums, group)
+    gaps = with_gaps(within(sums, bounds), group)
     filled = expand_minutes(gaps, [*group, "m_us", "volume"], F.col("m_us"), _run_end())
     return filled.select(
         *group,
@@ -134,13 +142,23 @@ def zero_filled_side_volume(trades: DataFrame, keys: Sequence[str] = DEFAULT_KEY
     )
 
 
-def bars_from_sums(sums: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def within(rows: DataFrame, bounds: Bounds | None) -> DataFrame:
+    """Rows whose ``timestamp`` lies in the bounds, both included; all rows without bounds."""
+    if bounds is None:
+        return rows
+    return rows.where(F.col("timestamp").between(*map(ntz_literal, bounds)))
+
+
+def bars_from_sums(
+    sums: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, bounds: Bounds | None = None
+) -> DataFrame:
     """Gap-free bars over the overlap of the buy and sell series, zero-filled.
 
     The overlap runs from the later first-side minute to the earlier last-side minute; a key
-    with one side only, or with spans that do not meet, has no bars.
+    with one side only, or with spans that do not meet, has no bars. Minutes outside ``bounds``
+    (the first and last Korean minute) are ignored, so one absurd trade time stretches no series.
     """
-    gaps = with_gaps(sums, keys)
+    gaps = with_gaps(within(sums, bounds), keys)
     lo = F.greatest("fb_us", "fs_us")
     hi = F.least("lb_us", "ls_us")
     start = F.greatest(F.col("m_us"), lo)
@@ -157,14 +175,17 @@ def bars_from_sums(sums: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataF
 
 
 def taker_volume_bars(
-    trades: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, measure: str = "qty"
+    trades: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    measure: str = "qty",
+    bounds: Bounds | None = None,
 ) -> DataFrame:
     """Taker buy and sell volume per minute, gap-free over the minutes both sides overlap.
 
     Equal to zero-filling each side between its first and last minute and inner-joining the two
-    series on time.
+    series on time. Trades outside ``bounds`` (the first and last Korean minute) are ignored.
     """
-    return bars_from_sums(side_sums(trades, keys, measure), keys)
+    return bars_from_sums(side_sums(trades, keys, measure), keys, bounds)
 
 
 def usd_measure(trades: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ poll that first delivered each trade; progress reports are running sums over tha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from takerflow.functions.keys import trade_key_text
 from takerflow.functions.sides import BUY, SELL
+from takerflow.functions.times import MICROS_PER_DAY
 from takerflow.operators.feed import dedup_trades
 from takerflow.sources.polls import (
     POLL_COLUMNS,
@@ -283,3 +286,24 @@ def distinct_poll_trades_per_run(polls: DataFrame, gap_seconds: int = RUN_GAP_SE
         trades.withColumn("k_run", F.col("run_id")), order, payload, "poll_id"
     )
     return merged.select(*[F.col(f"first.{c}").alias(c) for c in (*NORMALIZED_COLUMNS, "run_id")])
+
+
+def numbered_runs(polls: DataFrame, after: Sequence[int] = ()) -> DataFrame:
+    """Polling runs numbered from 0 by their last poll: run_id, last_us, last_poll and order.
+
+    ``after`` leaves out runs whose last poll (time in microseconds, poll_id) is not beyond it. Runs
+    are numbered per day, and the days' totals are added up, so that no task orders all runs.
+    """
+    last = F.max(F.struct(F.unix_micros("polled_at").alias("us"), "poll_id")).alias("last")
+    runs = poll_runs(polls).join(polls.select("poll_id", "polled_at"), "poll_id").groupBy("run_id").agg(last)
+    runs = runs.select("run_id", F.col("last.us").alias("last_us"), F.col("last.poll_id").alias("last_poll"))
+    if after:
+        us, poll = map(F.lit, after)
+        runs = runs.where((F.col("last_us") > us) | ((F.col("last_us") == us) & (F.col("last_poll") > poll)))
+    runs = runs.withColumn("day", F.floor(F.col("last_us") / F.lit(MICROS_PER_DAY)))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = runs.groupBy("day").agg(F.count("*").alias("n"))
+    days = days.select("day", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("day").orderBy("last_us", "last_poll")
+    order = F.col("earlier") + F.row_number().over(within) - 1
+    return runs.join(days, "day").select("run_id", "last_us", "last_poll", order.alias("order"))

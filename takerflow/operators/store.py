@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from takerflow.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, ntz_literal, truncate_ntz
+from takerflow.functions.times import (
+    MICROS_PER_DAY,
+    MICROS_PER_MINUTE,
+    minute_of,
+    ntz_literal,
+    ntz_micros,
+    truncate_ntz,
+)
 from takerflow.schemas import ALL_EXCHANGES, BAR_KEY, STORED_BAR_COLUMNS, VENUES
 
 LOAD_KEY = ("exchange_name", "symbol", "created_at")
@@ -146,3 +153,57 @@ def volume_by_period(latest: DataFrame) -> DataFrame:
     hours = added(latest, "hour", truncate_ntz(F.col("timestamp"), 60 * MICROS_PER_MINUTE), F.lit(1))
     days = added(hours, "day", truncate_ntz(F.col("period_start"), MICROS_PER_DAY), F.col("minutes"))
     return hours.union(days)
+
+
+def minute_after(timestamp: Column, minutes: int = 1) -> Column:
+    return F.timestamp_add("MINUTE", F.lit(minutes), timestamp)
+
+
+def store_gaps(stored: DataFrame, trades: DataFrame) -> DataFrame:
+    """Stretches of minutes that a pair's stored series lacks, with the trades that lie in each.
+
+    Stored minutes and minutes with trades are put in one order per pair with a running count of
+    trades. The counts at two neighbouring stored minutes tell how many trades lie between them, so
+    a gap costs two rows however long it is.
+    """
+    pair = ("exchange_name", "symbol")
+    counts = trades.groupBy(*pair, minute_of(F.col("time_kst")).alias("timestamp")).agg(F.count("*").alias("n"))
+    minutes = (
+        stored.select(*BAR_KEY, F.lit(True).alias("stored"))
+        .unionByName(counts, allowMissingColumns=True)
+        .groupBy(*BAR_KEY)
+        .agg(F.max("stored").alias("stored"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    )
+    in_order = Window.partitionBy(*pair).orderBy("timestamp")
+    running = minutes.withColumn("until", F.sum("n").over(in_order)).where("stored")
+    steps = running.select(
+        *pair,
+        minute_after(F.lag("timestamp").over(in_order)).alias("gap_start"),
+        minute_after(F.col("timestamp"), -1).alias("gap_end"),
+        (F.col("until") - F.col("n") - F.lag("until").over(in_order)).alias("trades"),
+    )
+    length = (ntz_micros(F.col("gap_end")) - ntz_micros(F.col("gap_start"))) / F.lit(MICROS_PER_MINUTE) + 1
+    return steps.where(F.col("gap_start") <= F.col("gap_end")).select(
+        *pair, "gap_start", "gap_end", length.cast("bigint").alias("minutes"), F.col("trades").cast("bigint")
+    )
+
+
+def bars_to_repair(view: DataFrame, bars: DataFrame, trades: DataFrame) -> DataFrame:
+    """Computed bars of minutes that the store lacks or loaded before all their trades had landed.
+
+    ``view`` holds one row per minute. Only minutes between a pair's first and last stored one count
+    as missing. A trade's first arrival decides, so later copies make no minute stale.
+    """
+    landed = trades.groupBy(
+        "exchange_name", "symbol", minute_of(F.col("time_kst")).alias("timestamp")
+    ).agg(F.max("received_at").alias("landed"))
+    spans = view.groupBy("exchange_name", "symbol").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    known = bars.join(landed, list(BAR_KEY), "left").join(view.select(*BAR_KEY, "created_at"), list(BAR_KEY), "left")
+    missing = F.col("created_at").isNull() & F.col("timestamp").between(F.col("first"), F.col("last"))
+    return (
+        known.join(spans, ["exchange_name", "symbol"])
+        .where(missing | (F.col("landed") > F.col("created_at")))
+        .select(*BAR_KEY, "taker_buy_volume", "taker_sell_volume")
+    )

@@ -8,6 +8,7 @@ the same lasting store, which begins with the landed ``bar_loads`` rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,65 @@ def ingest_polls_as_coded(
     return load_and_compact(target, positional, stamp, compact=False)
 
 
+#: Name under which the store remembers how far the polling runs are loaded.
+POLL_RUNS = "poll-runs"
+
+
+def load_poll_runs_into_bar_store(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Turn each new polling run into bars of its own and load them; return the current view.
+
+    Runs (bursts of one pair's polls) are loaded in order of their last poll, each newer than all
+    loads before it, so a minute shows its last run. All of them appear in one step, and the store
+    remembers the last one: called again, the job loads only runs that have begun or grown since.
+    """
+    ensure_checkpoint_dir(spark)
+    root = work_dir or new_work_dir(spark, "poll-runs")
+    target = open_store(spark, tables_dir, root)
+    landed = tables.trade_polls(spark, tables_dir)
+    runs = polls.numbered_runs(landed, target.manifest()["progress"].get(POLL_RUNS, ())).checkpoint()
+    end, last = runs.agg(F.max(F.struct("last_us", "last_poll")), F.max("order")).first()
+    if end is None:
+        return target.latest()
+    new_polls = polls.poll_runs(landed).join(runs, "run_id", "left_semi").select("poll_id")
+    landed = landed.join(new_polls, "poll_id", "left_semi")
+    quarantine(polls.rejected_poll_records(landed), f"{root}/quarantine/polls")
+    trades = polls.distinct_poll_trades_per_run(landed)
+    run_bars = bars.taker_volume_bars(trades, keys=("exchange_name", "symbol", "run_id"))
+    numbered = run_bars.join(runs.select("run_id", "order"), "run_id")
+    loaded = target.append_next(numbered, POLL_RUNS, list(end), F.col("order"), last)
+    if loaded is not None:
+        target.compact(touched=loaded)
+    return target.latest()
+
+
+def bar_store_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of minutes the store lacks, as ranges to backfill, and the trades in each."""
+    trades = feed.dedup_feed_trades(tables.trade_feed(spark, tables_dir), GAP_COLUMNS)
+    return store.store_gaps(tables.bar_loads(spark, tables_dir), trades)
+
+
+#: What a trade must carry to be counted per minute.
+GAP_COLUMNS = ("exchange_name", "symbol", "time_kst")
+
+
+def repair_bar_store(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Recompute minutes that are missing or were loaded too early; return the current view.
+
+    The repaired bars are one load, newer than every stored load and every trade's arrival.
+    """
+    ensure_checkpoint_dir(spark)
+    target = open_store(spark, tables_dir, work_dir)
+    columns = ("exchange_name", "symbol", "time_kst", "received_at", "side", "qty")
+    trades = feed.dedup_feed_trades(tables.trade_feed(spark, tables_dir), columns).drop("copies").checkpoint()
+    repaired = store.bars_to_repair(target.latest(), bars.taker_volume_bars(trades), trades).checkpoint()
+    if not repaired.isEmpty():
+        landed = trades.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        target.append_next(repaired, f"repair-{uuid.uuid4().hex}", [0], after=landed)
+    return target.latest()
+
+
 def compact_bar_store_after_backfill(
     spark: SparkSession, tables_dir: str, stamp=DEFAULT_STAMP, work_dir: str | None = None
 ) -> DataFrame:
@@ -194,8 +254,6 @@ def bars_to_sql_table(
     from takerflow.sources import jdbc
 
     if url is None:
-        import uuid
-
         url = f"jdbc:derby:memory:bars_{uuid.uuid4().hex[:12]};create=true"
         properties = {**EMBEDDED_DERBY, **(properties or {})}
     props = properties or {}
@@ -274,3 +332,21 @@ INGEST_POLLS_AS_CODED_SQL = (
     + feed_plans.positional_bars_sql("firsts")
     + f"\nSELECT *, {_STAMP_SQL} AS created_at FROM bars"
 )
+
+BAR_STORE_GAPS_SQL = (
+    "WITH "
+    + feed_plans.DEDUP_FEED_SQL
+    + """,
+stored AS (SELECT DISTINCT exchange_name, symbol, timestamp FROM bar_loads),
+steps AS (
+  SELECT exchange_name, symbol, lag(timestamp) OVER w + INTERVAL 1 MINUTE AS gap_start,
+    timestamp - INTERVAL 1 MINUTE AS gap_end
+  FROM stored WINDOW w AS (PARTITION BY exchange_name, symbol ORDER BY timestamp)
+)
+SELECT g.exchange_name, g.symbol, gap_start, gap_end,
+  date_diff('minute', gap_start, gap_end) + 1 AS minutes, count(t.exchange_name) AS trades
+FROM (SELECT * FROM steps WHERE gap_start <= gap_end) g
+LEFT JOIN trades t ON t.exchange_name = g.exchange_name AND t.symbol = g.symbol
+  AND date_trunc('minute', t.time_kst) BETWEEN gap_start AND gap_end
+GROUP BY ALL"""
+)

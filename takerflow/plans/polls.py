@@ -10,8 +10,14 @@ from takerflow.sources import polls as poll_source
 from takerflow.sources import tables
 
 
-def classify_poll_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return poll_source.payload_classes(tables.trade_polls(spark, tables_dir))
+def classify_poll_payloads(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """The class of each response; responses without trades are also set aside with their bodies."""
+    landed = tables.trade_polls(spark, tables_dir)
+    classified = poll_source.classify_poll_payloads(landed).drop("text")
+    tables.set_aside(classified.where("payload_class <> 'trades'"), "unusable-payloads", quarantine_dir)
+    return poll_source.payload_classes(landed)
 
 
 def parse_binance_polls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from builders import feed_rows, utc
+import pytest
+from pyspark.sql import functions as F
+
+from builders import bar_rows, feed_rows, utc
 from takerflow.operators import bars, feed
-from takerflow.streaming.feed import stream_feed_trades
+from takerflow.sources.bar_store import BarStore
+from takerflow.streaming.feed import stream_feed_to_store, stream_feed_trades
 
 
 def _msg(msg_id, trade_id, minute, second, is_buyer_maker, qty, received):
@@ -64,3 +69,58 @@ def test_stream_survives_restart_and_counts_each_trade_once(spark, scratch):
     assert [r.reason for r in state.quarantined().collect()] == ["bad_time"]
     assert _rows(state.latest_sums()) == _rows(bars.minute_side_volume(distinct))
     assert _rows(state.bars()) == _rows(bars.taker_volume_bars(distinct))
+
+
+def test_a_copy_with_another_trade_time_counts_once(spark, scratch):
+    landing, state_dir = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    _land(spark, [FIRST[0]], landing, "slice-1", scratch)
+    stream_feed_trades(spark, landing, state_dir)[0].awaitTermination()
+    other_day = str(int(utc(2021, 4, 9, 14, 0, 5).timestamp() * 1000))
+    again = FIRST[0] | {"msg_id": 9, "trade_time": other_day, "received_at": utc(2021, 4, 9, 15, 0, 0)}
+    _land(spark, [again], landing, "slice-2", scratch)
+    query, state = stream_feed_trades(spark, landing, state_dir)
+    query.awaitTermination()
+    assert [r.msg_id for r in state.trades().collect()] == [1]
+
+
+def _bars(df):
+    return _rows(df.select("exchange_name", "symbol", "timestamp", "taker_buy_volume", "taker_sell_volume"))
+
+
+def test_stream_keeps_the_store_supplied(spark, scratch):
+    landing, state_dir = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    kept = {"exchange_name": "bybit", "symbol": "BTCUSD", "timestamp": dt.datetime(2021, 4, 8), "created_at": utc(2050, 1, 1)}
+    outdated = kept | {"exchange_name": "binance", "symbol": "BTCUSDT", "timestamp": dt.datetime(2021, 4, 8, 23, 0), "taker_buy_volume": 5.0}
+    store = BarStore(spark, f"{scratch}/store").initialize(bar_rows(spark, [kept, outdated]))
+    sells_later = _msg(7, 105, 5, 0, True, "3", utc(2021, 4, 8, 14, 5, 1))
+    buys_later = _msg(8, 106, 6, 0, False, "3", utc(2021, 4, 8, 14, 6, 1))
+    seen = []
+    for i, rows in enumerate(([*FIRST], [*SECOND], [sells_later], [buys_later], [FIRST[0]])):
+        seen += rows
+        _land(spark, rows, landing, f"slice-{i}", scratch)
+        stream_feed_to_store(spark, landing, state_dir, store)[0].awaitTermination()
+        expected = bars.taker_volume_bars(feed.dedup_feed_trades(feed_rows(spark, seen)).drop("copies"))
+        assert expected.count() > 0
+        assert _bars(store.latest().where("exchange_name = 'binance'")) == _bars(expected)
+    assert store.latest().where("exchange_name = 'bybit'").first().created_at is not None
+    assert store.latest().where("exchange_name = 'binance'").agg(F.min("created_at")).first()[0].year >= 2050
+
+
+def test_a_batch_repeated_after_a_failure_is_loaded_once(spark, scratch, monkeypatch):
+    landing, state_dir = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    store = BarStore(spark, f"{scratch}/store").initialize(bar_rows(spark, []))
+    _land(spark, FIRST, landing, "slice-1", scratch)
+    append = store.append_next
+
+    def append_and_die(*args):
+        append(*args)
+        raise RuntimeError("made-up crash for the test")
+
+    monkeypatch.setattr(store, "append_next", append_and_die)
+    with pytest.raises(Exception, match="made-up crash"):
+        stream_feed_to_store(spark, landing, state_dir, store)[0].awaitTermination()
+    loaded = _rows(store.read())
+    assert loaded
+    monkeypatch.undo()
+    stream_feed_to_store(spark, landing, state_dir, store)[0].awaitTermination()
+    assert _rows(store.read()) == loaded
