@@ -27,7 +27,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Chunks of text whose ids a process remembers: the ones met first, which are the frequent ones.
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 #: Words of more bytes would recur too often; they are contracted one by one.
 LONG_WORD = 200
 
@@ -104,18 +104,27 @@ class BytePairCoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.chunks(text) if text else [] for text in texts]
-        new = set().union(*cut) - self.known.keys()
+        found = [list(map(self.known.get, chunks)) for chunks in cut]
+        missing = [
+            (own, i, chunk)
+            for own, chunks in zip(found, cut, strict=True)
+            if None in own
+            for i, chunk in enumerate(chunks)
+            if own[i] is None
+        ]
+        new = {chunk for _, _, chunk in missing}
         plain = {chunk for chunk in new if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha())}
         several = {chunk: self.split(chunk) for chunk in new - plain}
         words = plain.union(*several.values()) - self.known.keys()
         self.learn(list(words))
         for chunk, own in several.items():
             self.known[chunk] = b"".join(map(self.known.__getitem__, own))
-        ids = [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        for own, i, chunk in missing:
+            own[i] = self.known[chunk]
         if len(self.known) > REMEMBERED:
             for chunk in words | new:
                 del self.known[chunk]
-        return ids
+        return list(map(b"".join, found))
 
     def learn(self, words: list[str]) -> None:
         """Encode distinct words and remember their ids."""
