@@ -2,7 +2,7 @@
 
 Each document becomes two histograms: its characters by class, and its function words among all.
 The corpus itself gives reference histograms for its languages. A document is dropped when it is
-far from every reference by Jensen-Shannon distance, or when simple length and repetition rules
+far from its own language and every large one by Jensen-Shannon distance, or when simple length and repetition rules
 fail. Small counts say little, so short documents are not measured by distance. All of it is
 built-in column functions, in one pass over the texts.
 """
@@ -29,7 +29,7 @@ LEAST_CHARS, LEAST_COMPARED_WORDS = 300, 80
 #: characters alone, and of characters and words together.
 MOST_CHAR_DISTANCE = 0.3
 MOST_BOTH_DISTANCES = (0.16, 0.21)
-#: References are made for the languages with most documents.
+#: A label may be wrong, so documents are also compared with the languages that have most documents.
 MOST_LANGUAGES = 50
 
 
@@ -154,19 +154,26 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(summed / 2, F.lit(0.0)))
 
 
-def references(measured: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Mean histograms of the languages with most documents: character classes, common words."""
-    bins = [("_classes", i) for i in range(7)]
-    bins += [("_common", i) for i in range(len(COMMON_WORDS) + 1)]
-    rows = (
+def references(measured: DataFrame) -> DataFrame:
+    """Mean histograms of every language: lang, n, ref_classes and ref_common."""
+
+    def mean(histogram: str, bins: int) -> Column:
+        return F.array(*(F.avg(F.col(histogram)[i]) for i in range(bins)))
+
+    def scaled(histogram: str) -> Column:
+        whole = F.aggregate(histogram, F.lit(0.0), lambda total, x: total + x)
+        return F.transform(histogram, lambda x: x / F.when(whole > 0, whole).otherwise(1.0))
+
+    return (
         measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= LEAST_WORDS))
         .groupBy("lang")
-        .agg(F.count("*").alias("n"), *(F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, i in bins))
-        .orderBy(F.desc("n"), "lang")
-        .limit(MOST_LANGUAGES)
-        .collect()
+        .agg(
+            F.count("*").alias("n"),
+            mean("_classes", 7).alias("ref_classes"),
+            mean("_common", len(COMMON_WORDS) + 1).alias("ref_common"),
+        )
+        .withColumns({"ref_classes": scaled("ref_classes"), "ref_common": scaled("ref_common")})
     )
-    return [([r[f"{c}{i}"] for c, i in bins[:7]], [r[f"{c}{i}"] for c, i in bins[7:]]) for r in rows]
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -186,14 +193,15 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         }
     )
     measured = stored(measured, "document-measures")
-    known = references(measured)
+    known = stored(references(measured), "language-references")
+    largest = known.orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()
+    measured = measured.join(known.drop("n"), "lang", "left")
 
-    def nearest(histogram: str, which: int) -> Column:
-        found = [
-            distance(F.col(histogram), F.array(*map(F.lit, scaled(reference[which]))))
-            for reference in known
-        ]
-        return F.array_min(F.array(*found)) if found else F.lit(0.0)
+    def nearest(histogram: str, reference: str) -> Column:
+        own = F.col(reference)
+        found = [F.when(own.isNotNull(), distance(F.col(histogram), own))]
+        found += [distance(F.col(histogram), F.array(*map(F.lit, row[reference]))) for row in largest]
+        return F.coalesce(F.array_min(F.array(*found)), F.lit(0.0))
 
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < LEAST_WORDS) | (100 * repeated > 50 * words)
@@ -206,8 +214,8 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     return (
         measured.withColumns(
             {
-                "char_distance": nearest("_classes", 0),
-                "word_distance": nearest("_common", 1),
+                "char_distance": nearest("_classes", "ref_classes"),
+                "word_distance": nearest("_common", "ref_common"),
                 "base_failed": failed,
             }
         )
@@ -220,11 +228,6 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     )
 
 
-def scaled(histogram: list[float]) -> list[float]:
-    whole = sum(histogram) or 1.0
-    return [value / whole for value in histogram]
-
-
 def quality_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, distances and verdict of every document."""
     return judge_quality(table(spark, tables_dir, "documents"))
