@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from takerflow.llm.corpus import stored, table, window_hashes
+from takerflow.llm.corpus import stored, table, unused_name, window_hashes
 
 WINDOW_WORDS = 10
-#: Benchmark text that is broadcast at once; more is matched in several passes.
-PASS_CHARS = 200_000_000
+#: Benchmark text that is broadcast at once, about 300 MB of windows in memory; more is matched in
+#: several passes.
+PASS_CHARS = 4_000_000
 #: Bytes that separate words once A-Z are lower-case: ASCII other than letters and digits.
 SEPARATORS = bytes(
     32 if i < 128 and not chr(i).isalnum() else i for i in range(256)
@@ -56,7 +57,7 @@ class BenchmarkWindows:
     An item shorter than the window length is a single, shorter window.
     """
 
-    def __init__(self, items: list[tuple[str, str | None]], size: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, str | None]], size: int = WINDOW_WORDS):
         self.vocabulary: dict[bytes, int] = {}
         self.items: dict[bytes, set[str]] = defaultdict(set)
         for item, text in items:
@@ -65,25 +66,30 @@ class BenchmarkWindows:
                 [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.uint64
             )
             for start in range(max(1, len(ids) - size + 1) if words else 0):
-                self.items[ids[start : start + size].tobytes()].add(item)
-        #: By window length, a table that says whether a window with such hash bits exists.
-        self.filters: dict[int, np.ndarray] = {}
-        bits = max(16, (len(self.items) * 128).bit_length())
-        self.shift = np.uint64(64 - bits)
+                self.items[ids[start : start + size].tobytes()] |= {item} - {None}
+        windows = defaultdict(list)
         for key in self.items:
-            length = len(key) // 8
-            known = self.filters.setdefault(length, np.zeros(1 << bits, bool))
-            known[window_hashes(np.frombuffer(key, np.uint64), length) >> self.shift] = True
+            windows[len(key) // 8].append(key)
+        #: By window length, how far to shift a hash, and a table that says whether a window with
+        #: such hash bits exists.
+        self.filters: dict[int, tuple[np.uint64, np.ndarray]] = {}
+        for length, keys in windows.items():
+            bits = max(16, (len(keys) * 128).bit_length())
+            shift, known = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+            for key in keys:
+                known[window_hashes(np.frombuffer(key, np.uint64), length) >> shift] = True
+            self.filters[length] = shift, known
 
     def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Merged word ranges that benchmark windows cover, and the items found."""
         lookup = self.vocabulary.get
         ids = np.fromiter((lookup(w, 0) for w in words), np.uint64, len(words))
         covered, items = [], set()
-        for length, known in self.filters.items():
+        for length, (shift, known) in self.filters.items():
             hashes = window_hashes(ids, length)
-            for start in np.flatnonzero(known[hashes >> self.shift]).tolist():
-                if found := self.items.get(ids[start : start + length].tobytes()):
+            for start in np.flatnonzero(known[hashes >> shift]).tolist():
+                found = self.items.get(ids[start : start + length].tobytes())
+                if found is not None:
                     covered.append((start, start + length))
                     items |= found
         return merged(covered), items
@@ -140,7 +146,7 @@ def find_benchmark_text(
     """Add the benchmark hits of every row: its word count, covered word ranges and item ids.
 
     Null or empty texts have no words and no hits; null, empty or repeated items are allowed, and
-    an empty benchmark hits nothing. Other columns pass through; one named ``output`` is replaced.
+    an empty benchmark hits nothing. An item without an id hits like any other but is not named. Other columns pass through; one named ``output`` is replaced.
     """
     context = docs.sparkSession.sparkContext
     last = None
@@ -148,7 +154,7 @@ def find_benchmark_text(
         if last is not None:  # one pass at a time keeps a single window set in memory
             docs = stored(docs, "benchmark-pass")
             last.destroy()
-        last = windows = context.broadcast(BenchmarkWindows([i for i in items if i[0] is not None]))
+        last = windows = context.broadcast(BenchmarkWindows(items))
 
         before = F.col(output) if number else F.lit(None).cast(HITS_TYPE)
         docs = docs.withColumn(output, hits_against(windows)(text, before))
@@ -188,14 +194,16 @@ def remove_benchmark_text(
 ) -> DataFrame:
     """Cut benchmark passages out of the texts; drop rows that consist mostly of them.
 
-    A row goes when more than ``most_share`` of its words are hit. Clean rows are unchanged.
+    A row goes when more than ``most_share`` of its words are hit. Clean rows, null texts and other
+    columns are unchanged; repeated rows are treated alike.
     """
-    hits = F.col("_benchmark_hits")
-    found = find_benchmark_text(docs, benchmark, text, "_benchmark_hits")
+    name = unused_name(docs, "benchmark_hits")
+    hits = F.col(name)
+    found = find_benchmark_text(docs, benchmark, text, name)
     return (
         found.where(hit_words(hits) <= most_share * hits["n_words"])
-        .withColumn(text, without_hits(text, "_benchmark_hits"))
-        .drop("_benchmark_hits")
+        .withColumn(text, without_hits(text, name))
+        .drop(name)
     )
 
 

@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from takerflow.llm.components import components
-from takerflow.llm.corpus import WordHashes, bucket_count, mixed, stored, table, window_hashes
+from takerflow.llm.corpus import (
+    WordHashes,
+    bucket_count,
+    mixed,
+    release_memory,
+    stored,
+    table,
+    unused_name,
+    window_hashes,
+)
 from takerflow.llm.substrings import by_bucket
 
 #: Sizes of one class differ by this factor at most; it must exceed the factor between the sizes of
@@ -37,7 +46,8 @@ LISTED = 32
 BLOCK_NODES = 1000
 #: Documents whose shingles form one union.
 GROUP_NODES = 16
-GATHERED = 3_000_000
+#: Signatures, and names of sets, that a task gathers in memory.
+GATHERED = 500_000
 NO_ID = -(2**63)
 
 
@@ -237,6 +247,8 @@ def candidates(docs: DataFrame, words: int, percent: int, count: int) -> DataFra
                     parts, size = [], 0
         if parts:
             yield rows()
+        del hashes, parts, seen
+        release_memory()
 
     def shared(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows["signatures"].to_pylist()), np.uint64)
@@ -247,17 +259,19 @@ def candidates(docs: DataFrame, words: int, percent: int, count: int) -> DataFra
         keys, nodes = keys[new], nodes[new]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         sizes = np.diff(np.append(starts, len(keys)))
-        pairs: set[tuple[int, int]] = set()
-        members = []
-        for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
-            own = nodes[start : start + size].tolist()
-            if size > LISTED:
-                members += [(int(keys[start] >> np.uint64(1)), own[0], node) for node in own]
-            else:
-                pairs.update((a, b) for i, b in enumerate(own) for a in own[:i])
-        found = members + [(None, a, b) for a, b in pairs]
-        columns = list(zip(*found, strict=True)) or [[], [], []]
-        return pa.table([pa.array(c, pa.int64()) for c in columns], schema=CANDIDATES)
+        crowded = np.repeat(sizes > LISTED, sizes)
+        lead = np.repeat(nodes[starts], sizes)[crowded]
+        crowds = pa.table([(keys[crowded] >> np.uint64(1)).astype(np.int64), lead, nodes[crowded]], schema=CANDIDATES)
+        keys, nodes, pairs = keys[~crowded], nodes[~crowded], []
+        for step in range(1, LISTED):
+            same = keys[step:] == keys[:-step]
+            if not same.any():
+                break
+            pairs.append(np.stack([nodes[:-step][same], nodes[step:][same]], axis=1))
+        a, b = np.unique(np.concatenate(pairs), axis=0).T if pairs else (nodes[:0], nodes[:0])
+        listed = pa.table([pa.nulls(len(a), pa.int64()), a.copy(), b.copy()], schema=CANDIDATES)
+        release_memory()
+        return pa.concat_tables([crowds, listed])
 
     entries = docs.select("text").mapInArrow(signed, "bucket int, signatures binary, nodes binary")
     return entries.groupBy("bucket").applyInArrow(shared, CANDIDATES_DDL)
@@ -408,12 +422,17 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Drop documents that are linked with one of smaller id; clean and unlinked ones all stay."""
+    """Drop documents that are linked with one of smaller id; clean and unlinked ones all stay.
+
+    Null and empty texts are linked with nothing and stay. Rows that share an id stay or go together.
+    Other columns are unchanged.
+    """
     groups = link_similar(docs, words, percent)
+    name = unused_name(docs, "dropped")
     dropped = groups.where(~F.col("component_id").eqNullSafe(F.col("doc_id"))).select(
-        F.col("doc_id").alias("_dropped")
+        F.col("doc_id").alias(name)
     )
-    return docs.join(dropped.distinct(), docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    return docs.join(dropped.distinct(), docs["doc_id"].eqNullSafe(F.col(name)), "left_anti")
 
 
 def components_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ neighbours differ least. They are trained on a bounded sample of labelled docume
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from takerflow.llm.corpus import bound_batches, table
+from takerflow.llm.corpus import bound_batches, table, unused_name
 
 FEATURES = 4096
 #: Labelled documents to learn from, over all languages; those with the smallest hashes are taken.
@@ -33,7 +32,6 @@ FAMILIES = {
     "indic": "hi ur bn pa gu mr ne si",
     "semitic": "ar he mt am",
 }
-LETTER = re.compile(r"[^\W\d_]")
 #: Bytes once A-Z are lower-case, with everything ASCII that is not a letter as a space.
 LETTERS_ONLY = bytes(i if i > 127 or chr(i).isalpha() else 32 for i in range(256))
 
@@ -104,7 +102,7 @@ class LanguageModel:
             self.languages[family] = OneVersusOne(x[own], languages[own])
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if self.families is None or not text or not LETTER.search(text):
+        if self.families is None or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         x = features(text)
         family, family_score = self.families.predict(x)
@@ -168,16 +166,18 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """Set every row's lang to the predicted one and drop rows without a recognisable language.
 
-    If no row has a label to learn from, all texts with a letter stay as they are.
+    Null texts and texts without a letter go; repeated rows and other columns stay. If no row has a
+    label to learn from, all texts with a letter stay as they are.
     """
     model = learn_languages(docs)
     if model.families is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    name = unused_name(docs, "predicted")
     return (
-        docs.withColumn("_predicted", predict_languages(docs, model))
-        .where(F.col("_predicted.lang") != UNKNOWN)
-        .withColumn("lang", F.col("_predicted.lang"))
-        .drop("_predicted")
+        docs.withColumn(name, predict_languages(docs, model))
+        .where(F.col(name)["lang"] != UNKNOWN)
+        .withColumn("lang", F.col(name)["lang"])
+        .drop(name)
     )
 
 

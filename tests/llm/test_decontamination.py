@@ -75,3 +75,9 @@ def test_empty_tables(spark, documents):
     assert find_benchmark_text(documents([]), items(spark)).collect() == []
     rows = find_benchmark_text(documents(["a b"]), items(spark, [])).collect()
     assert rows[0]["benchmark_hits"]["items"] == []
+
+
+def test_items_without_an_id_are_found_but_not_named(spark, documents):
+    items = spark.createDataFrame([(None, "one short item"), ("b", "another item")], "item_id string, text string")
+    rows = find_benchmark_text(documents(["here is one short item", "another item", "clean"]), items).orderBy("doc_id").collect()
+    assert [(len(r.benchmark_hits.spans), r.benchmark_hits["items"]) for r in rows] == [(1, []), (1, ["b"]), (0, [])]

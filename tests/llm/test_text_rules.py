@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from takerflow.llm import language, personal_data, quality, url_filter
 from takerflow.llm.personal_data import KINDS, find_values, passes_luhn, sanitized
@@ -153,3 +154,35 @@ def test_every_language_is_learned_however_large_or_rare(spark):
 def test_documents_stay_if_no_language_is_known(spark, documents):
     docs = documents(["the cat", "12", None]).selectExpr("doc_id", "text", "cast(null as string) lang")
     assert [tuple(r) for r in language.keep_known_languages(docs).collect()] == [(0, "the cat", None)]
+
+
+def test_a_small_language_is_compared_with_its_own_prose(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MOST_LANGUAGES", 1)
+    rng = random.Random(4)
+
+    def prose(letters: str) -> str:
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(200))
+
+    rows = [(i, prose("bcdfg"), "l0") for i in range(30)]
+    rows += [(100 * n + i, prose("aeiou"), f"l{n}") for n in range(1, 60) for i in range(2)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert judged.where("kept").count() == len(rows)
+
+
+def test_fractions_and_raised_digits_are_no_letters(documents):
+    docs = documents(["the cat and the dog", "½ ² Ⅷ"])
+    model = language.learn_languages(docs.where("doc_id = 0"))
+    assert model.predict("½ ² Ⅷ") == ("und", 0.0)
+    assert model.predict("a ½")[0] == "en"
+
+
+def test_columns_with_clashing_names_survive(spark, documents):
+    from takerflow.llm.decontamination import remove_benchmark_text
+    from takerflow.llm.jaccard import keep_one_of_each_group
+
+    docs = documents(["the cat and the dog"])
+    for name in ("predicted", "benchmark_hits", "dropped"):
+        docs = docs.withColumn(name, F.lit(7)).withColumn(f"_{name}", F.lit(8))
+    items = spark.createDataFrame([(1, "unseen words")], "item_id long, text string")
+    kept = remove_benchmark_text(keep_one_of_each_group(language.keep_known_languages(docs)), items)
+    assert [tuple(row) for row in kept.collect()] == [tuple(row) for row in docs.collect()]
