@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from takerflow.llm.corpus import bound_batches, table, unused_name
+from takerflow.llm.corpus import bound_batches, release_memory, table, unused_name
 
 FEATURES = 4096
 #: Labelled documents to learn from, over all languages; those with the smallest hashes are taken.
@@ -72,8 +72,8 @@ class OneVersusOne:
         self.pairs = list(combinations(range(len(self.labels)), 2))
         machines = []
         for a, b in self.pairs:
-            own = np.flatnonzero((labels == self.labels[a]) | (labels == self.labels[b]))
-            machines.append(train(x[own], labels[own] == self.labels[a]))
+            own = (labels == self.labels[a]) | (labels == self.labels[b])
+            machines.append(train(x if own.all() else x[own], labels[own] == self.labels[a]))
         self.machines = np.array(machines, np.float32).reshape(-1, x.shape[1])
 
     def predict(self, x: np.ndarray) -> tuple[str, float]:
@@ -89,17 +89,15 @@ class OneVersusOne:
 class LanguageModel:
     """A classifier of families, and one of languages within each family."""
 
-    def __init__(self, rows: list[tuple[str, np.ndarray]]):
+    def __init__(self, languages: np.ndarray, x: np.ndarray):
         self.families, self.languages = None, {}
-        if not rows:
+        if not len(languages):
             return
-        x = np.array([row[1] for row in rows], np.float32)
-        languages = np.array([row[0] for row in rows])
         families = np.array([family_of(language) for language in languages])
         self.families = OneVersusOne(x, families)
         for family in self.families.labels:
             own = families == family
-            self.languages[family] = OneVersusOne(x[own], languages[own])
+            self.languages[family] = OneVersusOne(x if own.all() else x[own], languages[own])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if self.families is None or not text or not any(map(str.isalpha, text)):
@@ -144,7 +142,14 @@ def learn_languages(
     predicts nothing.
     """
     rows = training_rows(docs, sample, text, label).select("lang", packed_features("text").alias("x"))
-    return LanguageModel([(r["lang"], np.frombuffer(r["x"], "<f2")) for r in sorted(rows.collect())])
+    found = sorted(rows.collect())
+    languages = np.array([row["lang"] for row in found])
+    x = np.array([np.frombuffer(row["x"], "<f2") for row in found], np.float32)
+    del found
+    model = LanguageModel(languages, x)
+    del x
+    release_memory()
+    return model
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
