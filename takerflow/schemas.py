@@ -15,8 +15,6 @@ AMOUNT = T.DecimalType(28, 8)
 VENUES = ("binance", "bitmex", "bybit")
 # The routing name that stands for every venue in range requests.
 ALL_EXCHANGES = "all_exchange"
-# Exchange dimension rows: numeric id and venue name.
-EXCHANGE_IDS = ((1, "binance"), (2, "bitmex"), (3, "bybit"))
 # Two-digit exchange codes tagged on trades, by venue name.
 EXCHANGE_CODES = {"binance": "01", "bitmex": "02", "bybit": "03"}
 

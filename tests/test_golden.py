@@ -203,6 +203,7 @@ def test_bars_per_polling_run(spark):
         return [
             {"timestamp": f"2021-04-08T{base // 60:02d}:{base % 60:02d}:00Z", "side": "Buy", "size": 1, "price": 1},
             {"timestamp": f"2021-04-08T{base // 60:02d}:{base % 60 + 2:02d}:00Z", "side": "Sell", "size": 2, "price": 1},
+            {"timestamp": f"2021-04-08T{base // 60:02d}:{base % 60 + 3:02d}:00Z", "side": "Buy", "size": 4, "price": 1},
         ]
 
     rows = [
@@ -218,11 +219,11 @@ def test_bars_per_polling_run(spark):
         (r.run_id, r.timestamp.hour, r.timestamp.minute, r.taker_buy_volume, r.taker_sell_volume)
         for r in bars.taker_volume_bars(trades, keys=("exchange_name", "symbol", "run_id")).collect()
     )
-    # Each run: buy at :00, sell at :02 -> the overlap is empty (last buy before first sell).
-    assert out == []
+    # Each run: buys at :00 and :03, a sell at :02 -> both sides overlap at :02 alone.
+    assert out == [(1, 23, 2, 0.0, 2.0), (3, 0, 2, 0.0, 2.0)]
     single = polls.distinct_poll_trades(landed)
-    # Over all polls together the overlap runs from 14:02 to 15:00 UTC.
-    assert bars.taker_volume_bars(single).count() == 59
+    # Over all polls together the overlap runs from 14:02 to 15:02 UTC.
+    assert bars.taker_volume_bars(single).count() == 61
 
 
 def test_trades_carry_their_exchange_code(spark):
