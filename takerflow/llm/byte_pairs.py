@@ -1,7 +1,7 @@
 """Byte-level BPE as relational queries: texts to token ids, and ids back to texts.
 
 Spark deals out the texts; each task runs DuckDB over its own batches. A text's distinct words are
-rows of (word, position, token). They join the table of merges, the leftmost pair of least rank of
+rows of a place and a token. They join the table of merges, the leftmost pair of least rank of
 every word is contracted, and the query recurs until no word has a pair left. Decoding joins the
 ids with the vocabulary and puts each text's bytes together in the order of their positions.
 """
@@ -26,39 +26,47 @@ from takerflow.llm.corpus import table
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: Gaps that the pattern may divide otherwise than before a single space or line break: all other
+#: white space, and gaps of several characters. The null character is used to cut.
+WIDE_GAPS = (
+    "\0", "  ", "\n\n", " \n", "\n ",
+    *"\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B)),
+)
 #: Chunks of text whose ids a process remembers: the ones met first, which are the frequent ones.
 REMEMBERED = 1_200_000
 #: Words of more bytes would recur too often; they are contracted one by one.
 LONG_WORD = 200
 
+# A place is the word's number, then eight bits for the position; longer words are not encoded here.
+# The least of (merged token, position, next position), in one number, is a word's next contraction.
 ENCODE = """
 WITH RECURSIVE tokens AS (
-  SELECT word, pos, id, 0 AS round FROM letters
+  SELECT place, id, 0 AS round FROM letters
   UNION ALL
   (WITH pairs AS (
     SELECT t.*, merges.merged
     FROM (
-      SELECT *, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
-      FROM tokens WINDOW w AS (PARTITION BY word ORDER BY pos)
-    ) t LEFT JOIN merges ON merges.a = t.id AND merges.b = t.next_id
+      SELECT *, lead(id) OVER w AS next_id, lead(place) OVER w AS next_place
+      FROM tokens WINDOW w AS (ORDER BY place)
+    ) t
+    LEFT JOIN merges ON merges.a = t.id AND merges.b = t.next_id AND (place >> 8) = (next_place >> 8)
   ),
   best AS (
-    SELECT word, min(merged::BIGINT << 32 | pos) AS pair,
-      arg_min(next_pos, merged::BIGINT << 32 | pos) AS gone
-    FROM pairs WHERE merged IS NOT NULL GROUP BY word
+    SELECT (place >> 8) AS word,
+      min((merged::BIGINT << 16) | ((place & 255) << 8) | (next_place & 255)) AS pair
+    FROM pairs WHERE merged IS NOT NULL GROUP BY ALL
   )
-  SELECT word, pos, CASE WHEN pos = pair & 4294967295 THEN (pair >> 32)::INTEGER ELSE id END, round + 1
-  FROM pairs JOIN best USING (word) WHERE pos <> gone)
-)
-SELECT word, id
-FROM tokens JOIN (SELECT word, max(round) AS round FROM tokens GROUP BY word) USING (word, round)
-ORDER BY word, pos
+  SELECT place, CASE WHEN (place & 255) = ((pair >> 8) & 255) THEN (pair >> 16)::INTEGER ELSE id END, round + 1
+  FROM pairs JOIN best ON word = (place >> 8) WHERE (place & 255) <> (pair & 255))
+),
+ends AS (SELECT (place >> 8) AS word, max(round) AS last FROM tokens GROUP BY ALL)
+SELECT word, id FROM tokens JOIN ends ON word = (place >> 8) AND last = round ORDER BY place
 """
 
 # One thread keeps the sorted order while it aggregates.
 DECODE = """
 SELECT text, string_agg(letters, '') AS letters
-FROM (SELECT text, pos, letters FROM ids JOIN vocabulary USING (id) ORDER BY text, pos)
+FROM (SELECT text, pos, letters FROM ids JOIN vocabulary USING (id) ORDER BY pos)
 GROUP BY text ORDER BY text
 """
 
@@ -96,8 +104,8 @@ class BytePairCoder:
 
     def chunks(self, text: str) -> list[str]:
         """Pieces of a text at whose borders the split pattern always starts a new word."""
-        lone_gaps = text.split() == text.replace("\n", " ").split(" ")
-        if lone_gaps and "\0" not in text:
+        edges = text[0] + text[-1]
+        if not any(map(text.__contains__, WIDE_GAPS)) and " " not in edges and "\n" not in edges:
             return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         return self.split(text)
 
@@ -141,9 +149,9 @@ class BytePairCoder:
             return
         lengths = np.array([len(letters) for _, letters in short])
         ids = self.byte_ids[np.frombuffer(b"".join(letters for _, letters in short), np.uint8)]
-        word = np.repeat(np.arange(len(short), dtype=np.int32), lengths)
-        pos = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        rows = pa.table({"word": word, "pos": pos.astype(np.int32), "id": ids})
+        word = np.repeat(np.arange(len(short)), lengths)
+        position = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        rows = pa.table({"place": word << 8 | position, "id": ids})
         found = self.query(ENCODE, "letters", rows)
         tokens = found["id"].to_numpy().astype("<u4").tobytes()
         ends = (np.cumsum(np.bincount(found["word"].to_numpy())) * 4).tolist()
