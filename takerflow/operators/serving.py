@@ -3,17 +3,17 @@
 A request names a venue (or ``all_exchange``), a range in epoch seconds and a row limit. Its
 answer is the top ``limit`` stored rows in the range, newest minute first.
 
-Many requests hit the same venue, and a venue can hold a third of all bars, so requests are
-never joined with every bar of their venue. Instead bars are bucketed by hour and counted:
+Many requests hit the same venue and the same minutes, and a minute can hold many bars, so requests
+are never joined with the bars of their range. Instead the bars of each route (a venue, or all of
+them) are numbered, newest first:
 
-1. each request walks the complete days of its range, newest first, and stops at the first day
-   where the running count reaches its limit; from there it walks complete hours the same way
-   (the *cut*);
-2. only bars from the cut to the upper bound are joined, on ``(route, hour)``.
+1. an answer takes bars from the front of each minute only, so a minute keeps its first
+   ``MAX_LIMIT`` bars;
+2. small counts per minute tell how many of these bars are newer than each minute, and newer than
+   each request's upper bound: that is the number at which the request's answer starts;
+3. bars are joined by blocks of ``MAX_LIMIT`` numbers, of which an answer touches at most two.
 
-The complete hours after the cut already hold at least ``limit`` rows inside the range, so no
-older row can reach the answer. Each request therefore touches at most its limit plus two hours
-of bars, whatever the size of the store.
+Each request therefore meets at most ``2 * MAX_LIMIT`` bars, however many its range holds.
 """
 
 from __future__ import annotations
@@ -99,52 +99,35 @@ def prune_to_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
     return pruned
 
 
-def _hour(us: Column) -> Column:
-    return F.floor(us / F.lit(MICROS_PER_HOUR))
+def _numbers(minutes: DataFrame, requests: DataFrame) -> DataFrame:
+    """How many bars of the route are newer than each minute, and than each request's upper bound.
 
-
-HOURS_PER_DAY = 24
-MICROS_PER_DAY = HOURS_PER_DAY * MICROS_PER_HOUR
-
-
-def _buckets(lo_us: Column, hi_us: Column, width: int, first: int, last: int) -> Column:
-    """The buckets of ``width`` micros overlapping ``[lo_us, hi_us]``, clamped to ``[first, last]``."""
-    lo = F.greatest(F.floor(lo_us / F.lit(width)), F.lit(first))
-    hi = F.least(F.floor(hi_us / F.lit(width)), F.lit(last))
-    return F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array()))
-
-
-def _cut(
-    reqs: DataFrame, counts: DataFrame, key: str, width: int, first: int, last: int
-) -> DataFrame:
-    """Per request, the newest bucket at which complete buckets reach its limit, walking back.
-
-    Only buckets lying wholly inside ``[walk_us, hi_us]`` count, so every row they hold is in
-    range; ``cut`` is null when all of them together hold fewer than ``n`` rows.
+    ``minutes`` has ``route, us, bars``; ``requests`` has ``route, us`` and a ``request`` struct, which
+    is null in the rows of minutes. Counts run within an hour, then over the hours of a route.
     """
-    start = F.col(key) * F.lit(width)
-    inside = (start >= F.col("walk_us")) & (start + F.lit(width - MICROS_PER_MINUTE) <= F.col("hi_us"))
-    complete = (
-        reqs.select(
-            "request_id", "route", "n", "walk_us", "hi_us",
-            _buckets(F.col("walk_us"), F.col("hi_us"), width, first, last).alias(key),
-        )
-        .where(inside)
-        .join(counts, ["route", key], "inner")
+    marks = minutes.unionByName(requests.withColumn("bars", F.lit(0)), allowMissingColumns=True).withColumn(
+        "hour", F.floor(F.col("us") / F.lit(MICROS_PER_HOUR))
     )
-    newest_first = (
-        Window.partitionBy("request_id")
-        .orderBy(F.col(key).desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = (Window.unboundedPreceding, -1)
+    later_hours = Window.partitionBy("route").orderBy(F.col("hour").desc()).rowsBetween(*before)
+    hours = marks.groupBy("route", "hour").agg(F.sum("bars").alias("bars")).select(
+        "route", "hour", F.coalesce(F.sum("bars").over(later_hours), F.lit(0)).alias("in_later_hours")
     )
+    # A minute at the upper bound itself is in range: the request comes before it.
+    newest_first = F.col("us").desc(), F.col("request").isNull()
+    same_hour = Window.partitionBy("route", "hour").orderBy(*newest_first).rowsBetween(*before)
+    in_hour = F.coalesce(F.sum("bars").over(same_hour), F.lit(0))
     return (
-        complete.withColumn("running", F.sum("rows_in_bucket").over(newest_first))
-        .where(F.col("running") >= F.col("n"))
-        .groupBy("request_id")
-        .agg(F.max(key).alias("cut"))
+        marks.withColumn("in_hour", in_hour)
+        .join(hours, ["route", "hour"])
+        .select("route", "us", "request", (F.col("in_later_hours") + F.col("in_hour")).alias("newer"))
     )
 
 
+def _block(number: Column) -> Column:
+    return F.floor(number / F.lit(MAX_LIMIT))
+
+
 def top_rows_in_ranges(
     requests: DataFrame,
     rows: DataFrame,
@@ -153,73 +136,42 @@ def top_rows_in_ranges(
 ) -> DataFrame:
     """The first ``n`` rows by ``order`` among rows of the request's route inside ``[lo, hi]``.
 
-    ``requests`` has ``request_id, route, lo, hi, n``; ``rows`` has ``timestamp`` and whatever
-    ``order`` names. ``route`` computes each row's route (a venue, or one constant for all).
-    ``order`` must start with ``timestamp`` descending.
+    ``requests`` has ``request_id, route, lo, hi, n``, with ``n`` at most ``MAX_LIMIT``; ``rows`` has
+    ``timestamp`` and whatever ``order`` names. ``route`` computes each row's route (a venue, or one
+    constant for all). ``order`` must start with ``timestamp`` descending.
     """
-    bucketed = rows.withColumn("route", route).withColumn(
-        "hour", _hour(ntz_micros(F.col("timestamp")))
-    )
-    # The hour index is small (routes times hours) and is read twice (its span, then the walk):
-    # write it once to the shared checkpoint folder instead of aggregating the store twice.
     ensure_checkpoint_dir(rows.sparkSession)
-    counts = (
-        bucketed.groupBy("route", "hour").agg(F.count(F.lit(1)).alias("rows_in_hour")).checkpoint()
+    in_minute = Window.partitionBy("route", "timestamp").orderBy(*order)
+    # Read twice (its counts, then the join), so it is written once to the shared checkpoint folder.
+    front = (
+        rows.withColumn("route", route)
+        .withColumn("place", F.row_number().over(in_minute))
+        .where(F.col("place") <= MAX_LIMIT)
+        .withColumn("us", ntz_micros(F.col("timestamp")))
+        .checkpoint()
     )
-    # Probing stops at the first and last hour holding any row: two literals from one aggregate
-    # (with no rows at all, an empty range leaves every request unanswered).
-    span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
-    has_rows = span is not None and span["first"] is not None
-    first_hour, last_hour = (span["first"], span["last"]) if has_rows else (0, -1)
-    day_counts = counts.groupBy("route", F.floor(F.col("hour") / F.lit(HOURS_PER_DAY)).alias("day")).agg(
-        F.sum("rows_in_hour").alias("rows_in_bucket")
-    )
-    reqs = requests.where(F.col("lo") <= F.col("hi")).select(
-        "request_id",
+    minutes = front.groupBy("route", "us").agg(F.count(F.lit(1)).alias("bars"))
+    asked = requests.where(F.col("lo") <= F.col("hi")).select(
         "route",
-        "n",
-        ntz_micros(F.col("lo")).alias("lo_us"),
-        ntz_micros(F.col("hi")).alias("hi_us"),
-    )
-    # Walk whole days first, then whole hours from the day where the limit is reached.
-    day_cuts = _cut(
-        reqs.withColumn("walk_us", F.col("lo_us")), day_counts, "day", MICROS_PER_DAY,
-        first_hour // HOURS_PER_DAY, last_hour // HOURS_PER_DAY,
-    )
-    walked = reqs.join(day_cuts, "request_id", "left").withColumn(
-        "walk_us",
-        F.when(F.col("cut").isNotNull(), F.greatest(F.col("lo_us"), F.col("cut") * F.lit(MICROS_PER_DAY)))
-        .otherwise(F.col("lo_us")),
-    ).drop("cut")
-    hour_cuts = _cut(
-        walked, counts.withColumnRenamed("rows_in_hour", "rows_in_bucket"), "hour", MICROS_PER_HOUR,
-        first_hour, last_hour,
-    )
-    scoped = walked.join(hour_cuts, "request_id", "left").withColumn(
-        "from_us",
-        F.when(F.col("cut").isNotNull(), F.greatest(F.col("walk_us"), F.col("cut") * F.lit(MICROS_PER_HOUR)))
-        .otherwise(F.col("walk_us")),
+        ntz_micros(F.col("hi")).alias("us"),
+        F.struct("request_id", "n", ntz_micros(F.col("lo")).alias("lo_us")).alias("request"),
     )
-
-    def hours(lo_us: Column, hi_us: Column) -> Column:
-        return _buckets(lo_us, hi_us, MICROS_PER_HOUR, first_hour, last_hour)
-
-    probes = scoped.select(
-        "request_id",
-        "route",
-        "n",
-        "from_us",
-        "hi_us",
-        hours(F.col("from_us"), F.col("hi_us")).alias("hour"),
+    numbers = _numbers(minutes, asked)
+    numbered = (
+        front.join(numbers.where("request is null").select("route", "us", "newer"), ["route", "us"])
+        .withColumn("number", F.col("newer") + F.col("place") - 1)
+        .withColumn("block", _block(F.col("number")))
+        .drop("newer", "place")
     )
-    ts_us = ntz_micros(F.col("timestamp"))
-    candidates = probes.join(bucketed, ["route", "hour"], "inner").where(
-        (ts_us >= F.col("from_us")) & (ts_us <= F.col("hi_us"))
+    first, last = F.col("newer"), F.col("newer") + F.col("request.n") - 1
+    wanted = numbers.where("request is not null").select(
+        "route", "request.*", first.alias("first"), F.explode(F.sequence(_block(first), _block(last))).alias("block")
     )
-    ranked = candidates.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order))
+    return (
+        wanted.join(numbered, ["route", "block"])
+        .withColumn("rank", F.col("number") - F.col("first") + 1)
+        .where(F.col("rank").between(1, F.col("n")) & (F.col("us") >= F.col("lo_us")))
     )
-    return ranked.where(F.col("rank") <= F.col("n"))
 
 
 def _requests_for(bounds: DataFrame, exchanges: Sequence[str]) -> DataFrame:
