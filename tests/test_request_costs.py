@@ -10,7 +10,7 @@ from builders import bar_rows, request_rows, utc
 from takerflow.operators import serving
 
 REQUESTS, VERSIONS, MINUTES = 20, 40, 60
-QUERIES = ("latest_bars_all_exchanges", "export_bar_requests_json", "request_outcomes", "serve_bar_requests", "latest_bars_one_exchange", "latest_bars_all_exchanges_as_coded",)
+QUERIES = ("latest_bars_all_exchanges", "export_bar_requests_json", "request_outcomes", "serve_bar_requests", "latest_bars_one_exchange", "latest_bars_all_exchanges_as_coded", "latest_version_bars_in_range",)
 
 
 def most_joined_rows(df) -> int:
