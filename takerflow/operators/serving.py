@@ -142,15 +142,14 @@ def top_rows_in_ranges(
     """
     ensure_checkpoint_dir(rows.sparkSession)
     in_minute = Window.partitionBy("route", "timestamp").orderBy(*order)
-    # Read twice (its counts, then the join), so it is written once to the shared checkpoint folder.
     front = (
         rows.withColumn("route", route)
         .withColumn("place", F.row_number().over(in_minute))
         .where(F.col("place") <= MAX_LIMIT)
         .withColumn("us", ntz_micros(F.col("timestamp")))
-        .checkpoint()
     )
-    minutes = front.groupBy("route", "us").agg(F.count(F.lit(1)).alias("bars"))
+    # The counts are small and read several times: write them once to the shared checkpoint folder.
+    minutes = front.groupBy("route", "us").agg(F.count(F.lit(1)).alias("bars")).checkpoint()
     asked = requests.where(F.col("lo") <= F.col("hi")).select(
         "route",
         ntz_micros(F.col("hi")).alias("us"),
