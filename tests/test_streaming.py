@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import bar_rows, feed_rows, utc
+from takerflow import session
 from takerflow.operators import bars, feed
 from takerflow.sources.bar_store import BarStore
 from takerflow.streaming.feed import stream_feed_to_store, stream_feed_trades
@@ -124,3 +125,9 @@ def test_a_batch_repeated_after_a_failure_is_loaded_once(spark, scratch, monkeyp
     monkeypatch.undo()
     stream_feed_to_store(spark, landing, state_dir, store)[0].awaitTermination()
     assert _rows(store.read()) == loaded
+
+
+def test_stream_checkpoints_on_local_files_are_renamed_and_the_setting_is_put_back(spark, tmp_path):
+    with session.stream_checkpoints(spark, str(tmp_path)):
+        assert spark.conf.get(session.CHECKPOINT_FILES_KEY) == session.RENAMED_FILES
+    assert spark.conf.get(session.CHECKPOINT_FILES_KEY, None) is None
