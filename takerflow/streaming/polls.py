@@ -54,7 +54,10 @@ def read_response_stream(spark: SparkSession, landing_dir: str, files_per_batch:
 
 def poll_batch_handler(state: TradeStreamState):
     def handle(batch: DataFrame, epoch: int) -> None:
-        polls = batch.dropDuplicates(["poll_id"])
+        # Bodies are small when compressed but slow to parse. A fixed number of partitions keeps Spark from
+        # merging them into a few tasks.
+        parts = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        polls = batch.repartition(parts, "poll_id").dropDuplicates(["poll_id"])
         rejects = rejected_poll_records(polls)
         trades = normalize_poll_trades(polls, ("polled_at",))
         state.process(

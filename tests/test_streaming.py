@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from builders import bar_rows, feed_rows, utc
 from takerflow import session
 from takerflow.operators import bars, feed
+from takerflow.schemas import TRADE_POLLS
 from takerflow.sources.bar_store import BarStore
 from takerflow.streaming.feed import stream_feed_to_store, stream_feed_trades
+from takerflow.streaming.polls import poll_batch_handler
+from takerflow.streaming.trades import TradeStreamState
 
 
 def _msg(msg_id, trade_id, minute, second, is_buyer_maker, qty, received):
@@ -131,3 +135,22 @@ def test_stream_checkpoints_on_local_files_are_renamed_and_the_setting_is_put_ba
     with session.stream_checkpoints(spark, str(tmp_path)):
         assert spark.conf.get(session.CHECKPOINT_FILES_KEY) == session.RENAMED_FILES
     assert spark.conf.get(session.CHECKPOINT_FILES_KEY, None) is None
+
+
+def test_poll_bodies_are_parsed_by_many_tasks(spark, scratch):
+    # A made-up Bybit response.
+    trade = {"id": "1", "symbol": "BTCUSD", "price": "58000", "qty": "1", "side": "Buy", "time": "2021-04-08T14:00:05.000Z"}
+    rows = [(i, "bybit", "BTCUSD", utc(2021, 4, 8, 14, 0, i), 200, json.dumps({"result": [trade]})) for i in range(20)]
+    polls = spark.createDataFrame(rows, TRADE_POLLS).coalesce(1)
+    context, group = spark.sparkContext, "polls"
+    context.setJobGroup(group, group)
+    try:
+        state = TradeStreamState(spark, scratch)
+        poll_batch_handler(state)(polls, 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    infos = [info for info in map(tracker.getStageInfo, stages) if info is not None]
+    assert max(info.numTasks for info in infos) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [r.poll_id for r in state.trades().collect()] == [0]
