@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from takerflow.operators import bars, feed, serving, store, trades
+from takerflow.plans import polls
 from takerflow.sources import tables
 from takerflow.sources.bar_store import BarStore
 
@@ -53,6 +54,11 @@ def test_recent_trades_trims_before_the_shuffle(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_bars_of_polling_runs_shuffle_only_what_they_need(spark, data_root):
+    text = plan(polls.taker_volume_bars_per_poll_run(spark, os.path.join(data_root, "sf0.001")))
+    assert "time_kst" in text and "quote_qty" not in text
+
+
 def test_command_line_runs_a_job(spark, data_root, scratch):
     from takerflow.__main__ import jobs, main
 
