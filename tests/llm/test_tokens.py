@@ -102,3 +102,11 @@ def test_packed_sequences_are_gapless_and_whole(spark, documents):
         pieces = b"".join(ids for _, ids in sorted(texts[doc_id].items()))
         assert pieces == as_bytes([*whole(tokenizer, text), 0])
     assert packing.pack_documents(docs.limit(0), tokenizer_file(FILES[1])).collect() == []
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_words_are_encoded_without_asking_for_the_parts_of_the_tokenizer(name):
+    encoder = TextEncoder(tokenizer_definition(tokenizer_file(name)))
+    expected = as_bytes(whole(encoder.tokenizer, "a Wordéling,")[len(whole(encoder.tokenizer, "a")) :])
+    encoder.tokenizer = None
+    assert encoder.plain_word("Wordéling,") == expected
