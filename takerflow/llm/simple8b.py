@@ -36,23 +36,22 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         best[:, : fits.shape[1]][fits] = selector
     rows = np.arange(blocks)
     at = np.zeros(blocks, np.int64)
-    steps, owners = [], []
-    while len(rows):  # one word of every unfinished block at a time
-        selector = best[rows, at].astype(np.int64)
-        words = selector.astype(np.uint64) << np.uint64(60)
-        count, width = COUNTS[selector], WIDTHS[selector]
-        for slot in range(int(count.max())):
-            used = np.flatnonzero(count > slot)
-            shift = (width[used] * slot).astype(np.uint64)
-            words[used] |= grid[rows[used], at[used] + slot].astype(np.uint64) << shift
-        steps.append(words)
-        owners.append(rows)
-        at = at + count
+    steps = []
+    while len(rows):  # where the next word of every unfinished block starts
+        steps.append(rows * grid.shape[1] + at)
+        at = at + COUNTS[best[rows, at]]
         going = at < lengths[rows]
         rows, at = rows[going], at[going]
-    owner = np.concatenate(owners)
-    words = np.concatenate(steps)[np.argsort(owner, kind="stable")]
-    sizes = np.bincount(owner, minlength=blocks)
+    places = np.sort(np.concatenate(steps))
+    selectors, flat = best.ravel()[places], grid.ravel()
+    words = selectors.astype(np.uint64) << np.uint64(60)
+    for selector, (count, width) in enumerate(LAYOUTS):
+        own = np.flatnonzero(selectors == selector)
+        starts, coded = places[own], words[own]
+        for slot in range(count):
+            coded |= flat[starts + slot].astype(np.uint64) << np.uint64(width * slot)
+        words[own] = coded
+    sizes = np.bincount(places // grid.shape[1], minlength=blocks)
     return words, (np.cumsum(sizes) - sizes).astype(np.uint32)
 
 
