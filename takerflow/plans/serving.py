@@ -50,10 +50,16 @@ def serve_bar_requests(
 def export_bar_requests_json(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """One JSON payload per valid request, written as text lines to ``out_dir`` as well."""
+    """One JSON payload per valid request, written as text lines to ``out_dir`` as well.
+
+    The payloads are stored first, so that the requests are answered once for both.
+    """
     payloads = serving.export_bar_requests_json(
         tables.bar_requests(spark, tables_dir), tables.bar_loads(spark, tables_dir)
     )
+    path = new_work_dir(spark, "bar-request-payloads")
+    payloads.write.parquet(path)
+    payloads = spark.read.schema(payloads.schema).parquet(path)
     line = F.concat(
         F.lit('{"request_id":'), F.col("request_id").cast("string"),
         F.lit(',"payload":'), F.col("payload"), F.lit("}"),

@@ -8,6 +8,7 @@ import pytest
 
 from builders import bar_rows, request_rows, utc
 from takerflow.operators import serving
+from takerflow.plans import serving as plans
 
 REQUESTS, VERSIONS, MINUTES = 20, 40, 60
 QUERIES = ("latest_bars_all_exchanges", "export_bar_requests_json", "request_outcomes", "serve_bar_requests", "latest_bars_one_exchange", "latest_bars_all_exchanges_as_coded", "latest_version_bars_in_range",)
@@ -50,3 +51,19 @@ def test_requests_meet_few_bars(spark, query):
     assert rows
     # All bars of the range would be 2,000 for each request; other joins read each minute's bars once.
     assert joined <= max(REQUESTS * 2 * serving.MAX_LIMIT, MINUTES * VERSIONS)
+
+
+def test_requests_are_answered_once_for_the_json_lines_and_the_result(spark, tmp_path):
+    stamp = utc(2026, 11, 3)
+    bar_rows(spark, [
+        {"exchange_name": "bybit", "symbol": "BTCUSD", "timestamp": dt.datetime(2026, 11, 2, 9),
+         "taker_buy_volume": 1.0, "taker_sell_volume": 2.0, "created_at": stamp}
+    ]).write.parquet(f"{tmp_path}/bar_loads.parquet")
+    at = int(utc(2026, 11, 2).timestamp())
+    request_rows(spark, [
+        {"request_id": 7, "requested_at": stamp, "exchange": "bybit", "from_ts": at, "to_ts": at, "row_limit": 10}
+    ]).write.parquet(f"{tmp_path}/bar_requests.parquet")
+    payloads = plans.export_bar_requests_json(spark, str(tmp_path), f"{tmp_path}/lines")
+    assert "Join" not in payloads._jdf.queryExecution().toString()
+    row, line = payloads.first(), spark.read.text(f"{tmp_path}/lines").first()
+    assert line.value == f'{{"request_id":7,"payload":{row.payload}}}'
