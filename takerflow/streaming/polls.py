@@ -72,6 +72,19 @@ def poll_batch_handler(state: TradeStreamState):
     return handle
 
 
+def response_batch_handler(state: TradeStreamState):
+    """As ``poll_batch_handler``, but each response file is opened once: the batch is stored as a table first."""
+    merge = poll_batch_handler(state)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark, path = batch.sparkSession, f"{state.root}/responses/epoch={epoch}"
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        batch.repartition(parts, "poll_id").write.mode("overwrite").parquet(path)
+        merge(spark.read.schema(batch.schema).parquet(path), epoch)
+
+    return handle
+
+
 def stream_poll_trades(
     spark: SparkSession,
     landing_dir: str,
@@ -99,5 +112,5 @@ def stream_response_files(
     """
     state = TradeStreamState(spark, state_dir)
     source = read_response_stream(spark, landing_dir, files_per_batch)
-    query = run_stream(source, state, poll_batch_handler(state), available_now)
+    query = run_stream(source, state, response_batch_handler(state), available_now)
     return query, state

@@ -15,7 +15,7 @@ from takerflow.operators import bars, feed
 from takerflow.schemas import TRADE_POLLS
 from takerflow.sources.bar_store import BarStore
 from takerflow.streaming.feed import stream_feed_to_store, stream_feed_trades
-from takerflow.streaming.polls import poll_batch_handler
+from takerflow.streaming.polls import poll_batch_handler, response_batch_handler
 from takerflow.streaming.trades import TradeStreamState
 
 
@@ -154,3 +154,23 @@ def test_poll_bodies_are_parsed_by_many_tasks(spark, scratch):
     infos = [info for info in map(tracker.getStageInfo, stages) if info is not None]
     assert max(info.numTasks for info in infos) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert [r.poll_id for r in state.trades().collect()] == [0]
+
+
+def test_response_files_are_read_once(spark, scratch):
+    # Made-up responses of Bybit: one trade each, and one that is no JSON.
+    trade = {"id": "1", "symbol": "BTCUSD", "price": "58000", "qty": "1", "side": "Buy", "time": "2021-04-08T14:00:05.000Z"}
+    bodies = [json.dumps({"result": [trade]})] * 5 + ["oops"]
+    rows = [(i, "bybit", "BTCUSD", utc(2021, 4, 8, 14, 0, i), None, body) for i, body in enumerate(bodies)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(body):
+        reads.add(1)
+        return body
+
+    polls = spark.createDataFrame(rows, TRADE_POLLS)
+    polls = polls.withColumn("body", F.udf(read, "string").asNondeterministic()("body"))
+    state = TradeStreamState(spark, scratch)
+    response_batch_handler(state)(polls, 0)
+    assert reads.value == len(bodies)
+    assert [r.poll_id for r in state.trades().collect()] == [0]
+    assert [r.poll_id for r in state.quarantined().collect()] == [5]
