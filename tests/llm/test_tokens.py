@@ -110,3 +110,23 @@ def test_words_are_encoded_without_asking_for_the_parts_of_the_tokenizer(name):
     expected = as_bytes(whole(encoder.tokenizer, "a Wordéling,")[len(whole(encoder.tokenizer, "a")) :])
     encoder.tokenizer = None
     assert encoder.plain_word("Wordéling,") == expected
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_marks_after_a_known_word_cost_no_new_encoding(name):
+    encoder = TextEncoder(tokenizer_definition(tokenizer_file(name)))
+    text = "a Wordéling b!! Wordéling!!"
+    expected = as_bytes(whole(encoder.tokenizer, text))
+    encoder.ids("a Wordéling b!!")
+    encoder.model = encoder.tokenizer = None
+    assert encoder.plain_word("Wordéling!!") is not None
+    encoder = TextEncoder(tokenizer_definition(tokenizer_file(name)))
+    assert encoder.ids(text) == expected
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_marks_line_breaks_and_odd_spaces_around_words(name):
+    encoder = TextEncoder(tokenizer_definition(tokenizer_file(name)))
+    parts = ["it's 'tis he'd.", "don't! y'' z's,", "A.\n\nB!!!!", "a_b c_ __ e...", "éa!! İx. ǅy,", "x́y. q&&&", "a\tb. c\t", "x\n\n y , z"]
+    for text in [f"{a} {b}" for a in parts for b in parts]:
+        assert encoder.ids(text) == as_bytes(whole(encoder.tokenizer, text)), text
