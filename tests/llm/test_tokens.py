@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from takerflow.llm import packing, simple8b, token_files
+from takerflow.llm import packing, simple8b, token_files, tokens
 from takerflow.llm.tokens import TextEncoder, as_bytes, tokenizer_definition
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -130,3 +130,12 @@ def test_marks_line_breaks_and_odd_spaces_around_words(name):
     parts = ["it's 'tis he'd.", "don't! y'' z's,", "A.\n\nB!!!!", "a_b c_ __ e...", "éa!! İx. ǅy,", "x́y. q&&&", "a\tb. c\t", "x\n\n y , z"]
     for text in [f"{a} {b}" for a in parts for b in parts]:
         assert encoder.ids(text) == as_bytes(whole(encoder.tokenizer, text)), text
+
+
+def test_an_encoder_gives_memory_back_between_tasks(monkeypatch):
+    calls = []
+    monkeypatch.setattr(tokens, "release_memory", lambda: calls.append(1))
+    encoder = TextEncoder(tokenizer_definition(tokenizer_file(FILES[0])))
+    encoder.older = {"old": b""}
+    encoder.rest()
+    assert calls and not encoder.older
